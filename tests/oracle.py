@@ -1,0 +1,70 @@
+"""Run a report's plain-SQL statement in DuckDB and compare it with Spark."""
+
+from __future__ import annotations
+
+import datetime as _dt
+import decimal
+import math
+import os
+
+import duckdb
+
+TABLES = ["product_sales", "feed_batches", "sale_adjustments", "product_catalog", "country_map",
+          "category_codes", "lineitem", "orders", "customer", "nation", "region", "part"]
+
+
+def duck_rows(sql: str, base_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        path = os.path.join(base_dir, f"{t}.parquet")
+        if os.path.exists(path):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, decimal.Decimal):
+        return ("num", float(v))
+    if isinstance(v, float):
+        return ("num", v)
+    if isinstance(v, bool):
+        return ("bool", v)
+    if isinstance(v, int):
+        return ("num", float(v))
+    if isinstance(v, _dt.datetime):
+        return ("ts", v.replace(tzinfo=None) if v.tzinfo is None else v.astimezone(_dt.timezone.utc).replace(tzinfo=None))
+    if isinstance(v, (list, tuple)):
+        return ("seq", tuple(_norm(x) for x in v))
+    return ("v", v)
+
+
+def _close(a, b) -> bool:
+    if a[0] == "num" and b[0] == "num":
+        x, y = a[1], b[1]
+        if math.isnan(x) and math.isnan(y):
+            return True
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if a[0] == "seq" and b[0] == "seq":
+        return len(a[1]) == len(b[1]) and all(_close(p, q) for p, q in zip(a[1], b[1]))
+    return a == b
+
+
+def _sort_key(row):
+    return tuple((n[0], repr(n[1]) if n[0] != "num" else f"{n[1]:.6e}") for n in row)
+
+
+def compare(spark_rows: list[tuple], duck: list[tuple]) -> list[str]:
+    """Order-insensitive comparison; numbers compared with a relative tolerance."""
+    problems = []
+    if len(spark_rows) != len(duck):
+        problems.append(f"row count spark={len(spark_rows)} sql={len(duck)}")
+    a = sorted((tuple(_norm(v) for v in r) for r in spark_rows), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in duck), key=_sort_key)
+    for ra, rb in zip(a, b):
+        if len(ra) != len(rb) or not all(_close(x, y) for x, y in zip(ra, rb)):
+            problems.append(f"spark {ra} != sql {rb}")
+            if len(problems) > 5:
+                break
+    return problems
