@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import latest_versions
-from revlens.plans import reports
+from revlens.plans import insights, reports, trends
 from revlens.sources import load_sales_feed
 
 #: ``as_of`` date of the standard runs of the year-window reports.
@@ -142,3 +142,103 @@ def filtered_region_product_revenue(spark: SparkSession, base_dir: str) -> DataF
     return reports.filtered_region_product_revenue(
         latest_sales(spark, base_dir), regions=["Europe", "Asia Pacific"],
         products=["Nimbus Phone 15", "Nimbus Pad Air (N1)"], years=[2023, 2024])
+
+
+# --- insights ------------------------------------------------------------
+
+def product_revenue_global(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.product_revenue_global(latest_sales(spark, base_dir))
+
+
+def country_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.country_revenue_by_year(latest_sales(spark, base_dir))
+
+
+def revenue_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.revenue_kpis(latest_sales(spark, base_dir))
+
+
+def product_revenue_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.product_revenue_over_time(latest_sales(spark, base_dir), grain="month")
+
+
+def region_revenue_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.region_revenue_over_time(latest_sales(spark, base_dir), grain="month")
+
+
+def family_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.family_share_by_region(latest_sales(spark, base_dir), pattern="Book")
+
+
+def region_leader_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.region_leader_counts(latest_sales(spark, base_dir))
+
+
+def revenue_growth_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.revenue_growth_yoy(latest_sales(spark, base_dir))
+
+
+def revenue_growth_qoq(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.revenue_growth_qoq(latest_sales(spark, base_dir))
+
+
+def country_share_of_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.country_share_of_region(latest_sales(spark, base_dir))
+
+
+def web_share_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.web_share_by_region(latest_sales(spark, base_dir))
+
+
+def top_stores_per_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.top_stores_per_country(latest_sales(spark, base_dir), n=5)
+
+
+def avg_selling_price_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.avg_selling_price_by_sku(latest_sales(spark, base_dir))
+
+
+def basket_size_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.basket_size_distribution(latest_sales(spark, base_dir))
+
+
+def return_rate_by_product(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.return_rate_by_product(latest_sales(spark, base_dir))
+
+
+def median_sale_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.median_sale_by_category(latest_sales(spark, base_dir))
+
+
+def distinct_customers_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.distinct_customers_by_country(latest_sales(spark, base_dir))
+
+
+def revenue_rollup_region_country_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return insights.revenue_rollup_region_country_year(latest_sales(spark, base_dir))
+
+
+# --- trends ---------------------------------------------------------------
+
+def running_revenue_by_region_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.running_revenue_by_region_month(latest_sales(spark, base_dir))
+
+
+def rolling_three_month_product_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.rolling_three_month_product_revenue(latest_sales(spark, base_dir))
+
+
+def product_rank_change_yoy(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.product_rank_change_yoy(latest_sales(spark, base_dir))
+
+
+def product_revenue_pareto(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.product_revenue_pareto(latest_sales(spark, base_dir))
+
+
+def daily_revenue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.daily_revenue_anomalies(latest_sales(spark, base_dir))
+
+
+def quarterly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trends.quarterly_revenue_forecast(latest_sales(spark, base_dir))
