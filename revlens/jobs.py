@@ -18,8 +18,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import latest_versions
-from revlens.plans import insights, reports, trends
-from revlens.sources import load_sales_feed
+from revlens.plans import adjustments, approx, catalog, insights, quality, reports, trends
+from revlens.sources import load_sales_feed, load_table, star, table_path
+from revlens.sources.lookups import load_lookup
 
 #: ``as_of`` date of the standard runs of the year-window reports.
 REPORT_AS_OF = _dt.date(2024, 12, 31)
@@ -242,3 +243,119 @@ def daily_revenue_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def quarterly_revenue_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return trends.quarterly_revenue_forecast(latest_sales(spark, base_dir))
+
+
+# --- feed quality -----------------------------------------------------------
+
+def latest_sale_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    return latest_sales(spark, base_dir)
+
+
+def sales_row_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.sales_row_validation(
+        load_sales_feed(spark, base_dir), load_table(spark, base_dir, "product_catalog"),
+        load_table(spark, base_dir, "country_map"), load_table(spark, base_dir, "category_codes"))
+
+
+def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.null_profile(load_sales_feed(spark, base_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.duplicate_delivery_report(load_sales_feed(spark, base_dir))
+
+
+def batch_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.batch_reconciliation(load_sales_feed(spark, base_dir),
+                                        load_table(spark, base_dir, "feed_batches"))
+
+
+def orphan_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.orphan_adjustments(load_table(spark, base_dir, "sale_adjustments"),
+                                      load_sales_feed(spark, base_dir))
+
+
+def country_standardization(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.country_standardization(latest_sales(spark, base_dir),
+                                           load_table(spark, base_dir, "country_map"))
+
+
+def product_name_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.product_name_variants(latest_sales(spark, base_dir))
+
+
+def late_arrivals_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return quality.late_arrivals_by_month(load_sales_feed(spark, base_dir))
+
+
+# --- lookups and catalogue ----------------------------------------------------
+
+def load_category_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load_lookup(spark, table_path(base_dir, "category_codes"))
+
+
+def enriched_sales_view(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.enriched_sales_view(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"),
+        load_table(spark, base_dir, "country_map"), load_table(spark, base_dir, "category_codes"))
+
+
+def revenue_by_family_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.revenue_by_family_year(latest_sales(spark, base_dir),
+                                          load_table(spark, base_dir, "product_catalog"))
+
+
+def revenue_by_category_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.revenue_by_category_label(
+        latest_sales(spark, base_dir),
+        load_lookup(spark, table_path(base_dir, "category_codes")))
+
+
+def new_product_ramp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.new_product_ramp(latest_sales(spark, base_dir),
+                                    load_table(spark, base_dir, "product_catalog"))
+
+
+# --- corrections and load time ----------------------------------------------
+
+#: Load time of the standard "as known then" run: the start of 2024.
+REPORT_CUTOFF = _dt.datetime(2024, 1, 1, 0, 0, 0)
+
+
+def apply_sale_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjustments.apply_sale_adjustments(latest_sales(spark, base_dir),
+                                              load_table(spark, base_dir, "sale_adjustments"))
+
+
+def net_revenue_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjustments.net_revenue_by_region_year(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "sale_adjustments"))
+
+
+def revenue_as_of_load_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    return adjustments.revenue_as_of_load_time(load_sales_feed(spark, base_dir),
+                                               REPORT_CUTOFF.strftime("%Y-%m-%d %H:%M:%S"))
+
+
+# --- approximate figures ------------------------------------------------------
+
+def distinct_customers_by_country_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.distinct_customers_by_country_approx(latest_sales(spark, base_dir))
+
+
+def sale_value_quantiles_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.sale_value_quantiles_approx(latest_sales(spark, base_dir))
+
+
+def heavy_hitter_skus_approx(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx.heavy_hitter_skus_approx(latest_sales(spark, base_dir))
+
+
+# --- star schema ---------------------------------------------------------------
+
+def star_schema_sales_adapter(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star.star_sales(spark, base_dir)
+
+
+def star_total_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return star.star_total_revenue_by_region(spark, base_dir)

@@ -52,7 +52,7 @@ def _close(a, b) -> bool:
 
 
 def _sort_key(row):
-    return tuple((n[0], repr(n[1]) if n[0] != "num" else f"{n[1]:.6e}") for n in row)
+    return tuple((n[0], repr(n[1]) if n[0] != "num" else f"{n[1]:.12e}") for n in row)
 
 
 def compare(spark_rows: list[tuple], duck: list[tuple]) -> list[str]:
