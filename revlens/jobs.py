@@ -16,10 +16,14 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.operators import latest_versions
-from revlens.plans import adjustments, approx, catalog, insights, quality, reports, trends
+from revlens.plans import (
+    adjustments, approx, catalog, insights, loading, quality, reports, trends,
+)
 from revlens.sources import load_sales_feed, load_table, star, table_path
+from revlens.session import fresh_dir
 from revlens.sources.lookups import load_lookup
 
 #: ``as_of`` date of the standard runs of the year-window reports.
@@ -359,3 +363,38 @@ def star_schema_sales_adapter(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def star_total_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     return star.star_total_revenue_by_region(spark, base_dir)
+
+
+# --- loading --------------------------------------------------------------------
+# These jobs write tables. The standard runs write into a new folder below the
+# session's shared folder (``spark.checkpoint.dir``) and return what they wrote.
+
+REBUILD_COLUMNS = ["sale_id", "sale_date", "year", "region", "country", "sku", "product_name",
+                   "units_sold", "revenue_usd"]
+
+
+def _curated(spark: SparkSession, base_dir: str):
+    return loading.curate(load_sales_feed(spark, base_dir),
+                          load_table(spark, base_dir, "product_catalog"),
+                          load_table(spark, base_dir, "country_map"))
+
+
+def ingest_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    good, bad = _curated(spark, base_dir)
+    paths = loading.write_curated(good, bad, fresh_dir(spark, "curated"))
+    return loading.read_curated(spark, paths["sales"])
+
+
+def rebuild_year_partition(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
+    good, bad = _curated(spark, base_dir)
+    paths = loading.write_curated(good, bad, fresh_dir(spark, "curated"))
+    loading.rebuild_year(good, paths["sales"], year)
+    table = loading.read_curated(spark, paths["sales"])
+    return table.where(F.col("year") == year).select(*REBUILD_COLUMNS)
+
+
+def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    target = fresh_dir(spark, "batch-load")
+    loading.load_batches(spark, load_sales_feed(spark, base_dir),
+                         load_table(spark, base_dir, "feed_batches"), target)
+    return loading.read_loaded(spark, target)
