@@ -56,11 +56,10 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Read ``path`` with ``schema``; for self-describing formats check it first."""
     if check and fmt in ("parquet", "orc"):
-        stored = spark.read.format(fmt).load(path).schema
-        check_columns(stored, schema)
+        df = spark.read.format(fmt).load(path)
+        check_columns(df.schema, schema)
         # Columns stored with a compatible but different timestamp flavour are
         # read as stored and cast, rather than mis-read.
-        df = spark.read.format(fmt).load(path)
         return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(fmt).schema(schema).load(path)
 
