@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from revlens.functions import REVENUE
 
 
-def distinct_customers_by_country_approx(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct identified customers per country.
-
-    ``rsd`` is the relative standard deviation of the estimate; 1 % keeps every
-    country well inside a 5 % error band. An empty country estimates 0.
+def distinct_customers_by_country_approx(sales: DataFrame, lg_k: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct identified customers per country.
+
+    DataSketches HLL with ``2**lg_k`` buckets: relative standard error about
+    ``1.04 / sqrt(2**lg_k)`` (0.8 % at the default), so a 5 % error band is
+    more than six standard errors wide. Small sets are kept in exact list form,
+    and an empty country estimates 0. Sketches are a few kilobytes per group
+    and merge in the shuffle.
     """
+    sketch = F.hll_sketch_agg(F.col("customer_ref"), lg_k)
     return sales.groupBy("country").agg(
-        F.approx_count_distinct("customer_ref", rsd).cast("double").alias("customers_estimate"))
+        F.hll_sketch_estimate(sketch).cast("double").alias("customers_estimate"))
 
 
 def sale_value_quantiles_approx(sales: DataFrame, accuracy: int = 10000) -> DataFrame:

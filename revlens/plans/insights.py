@@ -14,6 +14,7 @@ from revlens.functions import (
     MONEY_TOTAL, REVENUE, mean, name_matches, period_start, ratio, total,
 )
 from revlens.operators.aggregate import ordered, revenue_by
+from revlens.operators.quantiles import exact_median
 from revlens.operators.ranking import rank_within, top_n_per_group
 
 
@@ -148,9 +149,7 @@ def return_rate_by_product(sales: DataFrame) -> DataFrame:
 
 def median_sale_by_category(sales: DataFrame) -> DataFrame:
     """Exact median sale-line revenue per category (mean of the middle two for even n)."""
-    out = revenue_by(sales, "category", n=F.count(REVENUE),
-                     median=F.percentile(F.col(REVENUE), 0.5).cast("double"))
-    return out.select("category", "n", "median")
+    return exact_median(sales, "category", REVENUE)
 
 
 def distinct_customers_by_country(sales: DataFrame) -> DataFrame:

@@ -33,7 +33,7 @@ QUARANTINE_REASONS = ("missing_date", "missing_revenue", "missing_sku", "unknown
 
 
 def _checked(latest: DataFrame, catalog: DataFrame, country_map: DataFrame) -> DataFrame:
-    skus = catalog.select(F.col("sku").alias("_catalog_sku")).distinct()
+    skus = catalog.select(F.col("sku").alias("_catalog_sku"))
     rows = (attach_country(latest, country_map, name_as="_canon_country",
                            region_as="_canon_region")
             .join(skus, F.col("sku") == F.col("_catalog_sku"), "left"))

@@ -26,8 +26,8 @@ def sales_row_validation(feed: DataFrame, catalog: DataFrame, country_map: DataF
     unknown_category, bad_units, revenue_over_gross. Exact copies of a row
     give one result row.
     """
-    skus = catalog.select(F.col("sku").alias("_catalog_sku")).distinct()
-    codes = category_codes.select(F.col("category_id").alias("_code")).distinct()
+    skus = catalog.select(F.col("sku").alias("_catalog_sku"))
+    codes = category_codes.select(F.col("category_id").alias("_code"))
     rows = (attach_country(feed, country_map, name_as="_map_name", region_as="_map_region")
             .join(skus, F.col("sku") == F.col("_catalog_sku"), "left")
             .join(codes, F.col("category_id") == F.col("_code"), "left"))

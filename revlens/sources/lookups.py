@@ -1,5 +1,10 @@
 """Small reference tables: country spellings, product catalogue, category codes.
 
+The catalogue is keyed by ``sku`` and the category codes by ``category_id``
+(each value once), so joins on those keys never multiply sales rows. Country
+spellings are de-duplicated here, because an alias could repeat another
+country's spelling.
+
 They are fixed-size dimensions (tens to a few hundred rows). Joins against
 them are left to Catalyst, whose size estimate from the Parquet footers
 keeps them under the broadcast threshold, so the large sales side is never
