@@ -73,15 +73,20 @@ def region_leader_counts(sales: DataFrame) -> DataFrame:
     return leaders.groupBy("product_name").agg(F.count(F.lit(1)).alias("regions_led"))
 
 
-def revenue_growth_yoy(sales: DataFrame) -> DataFrame:
-    """Year-over-year growth per region; a missing previous year gives NULL."""
-    yearly = revenue_by(sales.where(F.col("year").isNotNull()), ["region", "year"])
-    w = Window.partitionBy("region").orderBy("year")
+def revenue_growth_yoy(sales: DataFrame, key: str = "region") -> DataFrame:
+    """Year-over-year growth per ``key`` (region by default).
+
+    ``prior_revenue`` is the key's total of the previous calendar year; a
+    missing year is not bridged, and growth is NULL when either total is NULL
+    or the prior one is zero.
+    """
+    yearly = revenue_by(sales.where(F.col("year").isNotNull()), [key, "year"])
+    w = Window.partitionBy(key).orderBy("year")
     prior = F.when(F.lag("year").over(w) == F.col("year") - 1, F.lag("revenue").over(w))
     return (yearly.withColumn("prior_revenue", prior.cast(MONEY_TOTAL))
             .withColumn("growth", ratio(F.col("revenue") - F.col("prior_revenue"),
                                         "prior_revenue"))
-            .select("region", "year", "revenue", "prior_revenue", "growth"))
+            .select(key, "year", "revenue", "prior_revenue", "growth"))
 
 
 def revenue_growth_qoq(sales: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from revlens.sources.schemas import TABLES
 from revlens.sources.tables import (
-    SchemaMismatch, check_columns, load_sales_feed, load_table, read_table, table_path,
+    SchemaMismatch, check_columns, load_sales, load_sales_feed, load_table, read_table, table_path,
 )
 
-__all__ = ["TABLES", "SchemaMismatch", "check_columns", "load_sales_feed", "load_table",
+__all__ = ["TABLES", "SchemaMismatch", "check_columns", "load_sales", "load_sales_feed", "load_table",
            "read_table", "table_path"]

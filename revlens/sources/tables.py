@@ -69,6 +69,20 @@ def load_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return read_table(spark, table_path(base_dir, name), schemas.TABLES[name])
 
 
+def load_sales(spark: SparkSession, source: str, fmt: str = "parquet",
+               schema: T.StructType = schemas.PRODUCT_SALES) -> DataFrame:
+    """Read a sales table from a path (any file format) or a catalog table name.
+
+    The result always has the declared column names and types; a catalog
+    table is cast to them, a path is read with them.
+    """
+    if "/" not in source and "." not in os.path.basename(source):
+        df = spark.table(source)
+        check_columns(df.schema, schema)
+        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+    return read_table(spark, source, schema, fmt=fmt)
+
+
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Raw ``product_sales`` lines, every delivery and copy included."""
     return load_table(spark, base_dir, "product_sales")
