@@ -398,3 +398,20 @@ def incremental_batch_load(spark: SparkSession, base_dir: str) -> DataFrame:
     loading.load_batches(spark, load_sales_feed(spark, base_dir),
                          load_table(spark, base_dir, "feed_batches"), target)
     return loading.read_loaded(spark, target)
+
+
+# --- cleaned views ----------------------------------------------------------------
+
+def standardized_revenue_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    good, _ = _curated(spark, base_dir)
+    return loading.standardized_revenue_by_region_year(good)
+
+
+def top_products_per_canonical_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.top_products_per_canonical_country(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"), n=3)
+
+
+def sku_price_realisation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return catalog.sku_price_realisation(latest_sales(spark, base_dir),
+                                         load_table(spark, base_dir, "product_catalog"))

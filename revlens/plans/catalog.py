@@ -7,8 +7,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.functions import MONEY_TOTAL, REVENUE, total
+from revlens.functions import MONEY_TOTAL, REVENUE, money, ratio, total
 from revlens.operators.aggregate import revenue_by
+from revlens.operators.ranking import top_n_per_group
 from revlens.sources.lookups import attach_country
 
 ENRICHED_COLUMNS = [
@@ -72,5 +73,44 @@ def new_product_ramp(sales: DataFrame, catalog: DataFrame, period_days: int = 91
     return out.select("sku", "period", "revenue", "units")
 
 
+
+
+def top_products_per_canonical_country(sales: DataFrame, country_map: DataFrame,
+                                       n: int = 3) -> DataFrame:
+    """Top ``n`` products of each country after folding spellings and aliases.
+
+    ``USA`` and ``United States`` count as one country here; sales whose
+    country matches no spelling form the NULL country. Ranking follows the
+    per-country report: RANK of the exact total, NULL totals first, ties kept.
+    """
+    labelled = attach_country(sales, country_map, name_as="country_name", region_as="_region")
+    out = top_n_per_group(labelled, "country_name", "product_name", n)
+    return (out.orderBy(F.col("country_name").asc_nulls_last(),
+                        F.col("revenue").desc_nulls_first(), F.col("product_name"))
+               .select("country_name", "product_name", money("revenue").alias("revenue")))
+
+
+def sku_price_realisation(sales: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Realised price per unit against list price, per catalogue sku and quarter.
+
+    Counts sales with a sale date, units and revenue; returns net of returns.
+    ``discount_depth`` is ``1 - realised_price / list_price_usd``; both are NULL
+    when net units are zero.
+    """
+    prices = catalog.select(F.col("sku").alias("_sku"), "list_price_usd")
+    kept = (sales.where(F.col("sale_date").isNotNull() & F.col("units_sold").isNotNull()
+                        & F.col(REVENUE).isNotNull())
+            .join(prices, F.col("sku") == F.col("_sku"), "inner"))
+    out = revenue_by(kept, ["sku", F.trunc("sale_date", "quarter").alias("quarter_start")],
+                     units=F.sum("units_sold").cast("bigint"), revenue=total(),
+                     list_price_usd=F.max("list_price_usd"))
+    realised = ratio("revenue", "units")
+    return out.select("sku", "quarter_start", "units", "revenue", "list_price_usd",
+                      realised.alias("realised_price"),
+                      (F.lit(1.0) - F.try_divide(realised, F.col("list_price_usd").cast("double")))
+                      .alias("discount_depth"))
+
+
 __all__ = ["enriched_sales_view", "revenue_by_family_year", "revenue_by_category_label",
-           "new_product_ramp", "ENRICHED_COLUMNS", "REVENUE"]
+           "new_product_ramp", "top_products_per_canonical_country", "sku_price_realisation",
+           "ENRICHED_COLUMNS", "REVENUE"]

@@ -67,6 +67,16 @@ def curate(feed: DataFrame, catalog: DataFrame, country_map: DataFrame
     return good, bad
 
 
+def standardized_revenue_by_region_year(good: DataFrame) -> DataFrame:
+    """Revenue and sale count per canonical region and calendar year of the
+    curated (validated, standardised) sales: the cleaned counterpart of the
+    region-year report on the raw feed."""
+    return (good.groupBy("region", "year")
+            .agg(F.sum("revenue_usd").cast("decimal(38,2)").alias("revenue"),
+                 F.count(F.lit(1)).alias("n_sales"))
+            .orderBy(F.col("revenue").desc_nulls_first(), "region", "year"))
+
+
 def write_curated(good: DataFrame, quarantine: DataFrame, target_dir: str) -> dict[str, str]:
     """Write the curated sales (partitioned by year) and the quarantine.
 
