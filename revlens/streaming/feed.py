@@ -102,11 +102,26 @@ def first_sales_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["sale_id"]).select(*DEDUP_COLUMNS)
 
 
+def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session to start a query in.
+
+    A stream's state is split into ``spark.sql.shuffle.partitions`` parts,
+    fixed when its checkpoint is first written. ``state_partitions`` sets that
+    number in a child session, leaving the caller's settings untouched.
+    """
+    if state_partitions is None:
+        return spark
+    child = spark.newSession()
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
-                          available_now: bool = True):
+                          available_now: bool = True, state_partitions: int | None = None):
     """Start the region-totals query; each trigger writes a full snapshot of the
     totals to ``work_dir/totals/epoch=<n>``, so a replayed trigger rewrites the
     same snapshot. Returns the started query."""
+    spark = _stream_session(spark, state_partitions)
     totals_dir = os.path.join(work_dir, "totals")
 
     def write_snapshot(df: DataFrame, epoch: int) -> None:
@@ -128,12 +143,13 @@ def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
-                   available_now: bool = True):
+                   available_now: bool = True, state_partitions: int | None = None):
     """Start the dedup query, appending passed rows to ``work_dir/sales``.
 
     The file sink records committed files in its own log, so with the
     checkpoint a restart appends each row exactly once. Returns the query.
     """
+    spark = _stream_session(spark, state_partitions)
     writer = (first_sales_stream(read_feed_stream(spark, landing_dir))
               .writeStream.outputMode("append").format("parquet")
               .option("path", os.path.join(work_dir, "sales"))
