@@ -90,6 +90,16 @@ def write_curated(good: DataFrame, quarantine: DataFrame, target_dir: str) -> di
     return paths
 
 
+def write_latest_sales(feed: DataFrame, path: str) -> None:
+    """Store the latest version of every sale once, partitioned by year.
+
+    Dashboards that refresh many reports read this table instead of picking
+    versions from the raw feed for every report; on it, region filters reach
+    the Parquet scan and year filters prune partitions.
+    """
+    latest_versions(feed).write.mode("overwrite").partitionBy("year").parquet(path)
+
+
 def read_curated(spark: SparkSession, sales_path: str) -> DataFrame:
     """The curated sales table with the declared column order and types."""
     return spark.read.schema(PRODUCT_SALES).parquet(sales_path).select(*SALES_COLUMNS)

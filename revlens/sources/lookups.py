@@ -29,10 +29,14 @@ def country_spellings(country_map: DataFrame) -> DataFrame:
     """
     names = F.array_union(F.array(F.col("country_name")),
                           F.coalesce(F.col("aliases"), F.array().cast("array<string>")))
-    return (country_map
-            .select(F.explode(names).alias("_spelling"), "country_name", "region")
-            .select(country_key("_spelling").alias("country_key"), "country_name", "region")
-            .dropDuplicates(["country_key"]))
+    keyed = (country_map
+             .select(F.explode(names).alias("_spelling"), "country_name", "region")
+             .select(country_key("_spelling").alias("country_key"),
+                     F.struct("country_name", "region").alias("_match")))
+    # Should two countries share a spelling, the alphabetically first wins,
+    # so the choice is the same on every run.
+    return (keyed.groupBy("country_key").agg(F.min("_match").alias("_match"))
+            .select("country_key", "_match.country_name", "_match.region"))
 
 
 def attach_country(df: DataFrame, country_map: DataFrame, column: str = "country",

@@ -52,15 +52,33 @@ def check_columns(stored: T.StructType, declared: T.StructType, raise_error: boo
     return not problems
 
 
+_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
+
+
+def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
+    """Schema recorded in the files at ``path``, read once per path and process.
+
+    Reading it means listing the files and opening a footer on the driver;
+    repeated reports over the same table skip that after the first time.
+    """
+    key = (fmt, path)
+    if key not in _STORED_SCHEMAS:
+        _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema
+    return _STORED_SCHEMAS[key]
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Read ``path`` with ``schema``; for self-describing formats check it first."""
     if check and fmt in ("parquet", "orc"):
-        df = spark.read.format(fmt).load(path)
-        check_columns(df.schema, schema)
-        # Columns stored with a compatible but different timestamp flavour are
-        # read as stored and cast, rather than mis-read.
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        stored = stored_schema(spark, path, fmt)
+        check_columns(stored, schema)
+        found = {f.name.lower(): f.dataType for f in stored.fields}
+        if any(found[f.name.lower()] != f.dataType for f in schema.fields):
+            # A compatible but different stored type (such as a timestamp
+            # without time zone) is read as stored and cast, not mis-read.
+            df = spark.read.format(fmt).load(path)
+            return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return spark.read.format(fmt).schema(schema).load(path)
 
 
