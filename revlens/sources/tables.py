@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.sources import schemas
@@ -36,13 +37,26 @@ def _same_type(stored: T.DataType, declared: T.DataType) -> bool:
     return stored == declared
 
 
-def check_columns(stored: T.StructType, declared: T.StructType, raise_error: bool = True) -> bool:
-    """True when every declared column is stored with the declared type."""
+def _castable(stored: T.DataType, declared: T.DataType) -> bool:
+    simple = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
+    return isinstance(stored, simple) and isinstance(declared, simple)
+
+
+def check_columns(stored: T.StructType, declared: T.StructType, raise_error: bool = True,
+                  allow_casts: bool = False) -> bool:
+    """True when every declared column is stored with the declared type.
+
+    With ``allow_casts`` a numeric or string column that Spark can cast to the
+    declared type is accepted too (for sources such as database tables that
+    store money as another decimal or as text).
+    """
     found = {f.name.lower(): f.dataType for f in stored.fields}
     problems = []
     for field in declared.fields:
         if field.name.lower() not in found:
             problems.append(f"missing column {field.name}")
+        elif allow_casts and _castable(found[field.name.lower()], field.dataType):
+            continue
         elif not _same_type(found[field.name.lower()], field.dataType):
             problems.append(
                 f"column {field.name} is {found[field.name.lower()].simpleString()}, "
@@ -96,9 +110,25 @@ def load_sales(spark: SparkSession, source: str, fmt: str = "parquet",
     """
     if "/" not in source and "." not in os.path.basename(source):
         df = spark.table(source)
-        check_columns(df.schema, schema)
-        return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
-    return read_table(spark, source, schema, fmt=fmt)
+    elif fmt in ("parquet", "orc"):
+        df = spark.read.format(fmt).load(source)
+    else:
+        return read_table(spark, source, schema, fmt=fmt)
+    return with_calendar(df, schema)
+
+
+def with_calendar(df: DataFrame, schema: T.StructType = schemas.PRODUCT_SALES) -> DataFrame:
+    """Cast to ``schema``; derive ``year`` and ``quarter`` from ``sale_date`` only
+    when the source has no such columns (stored values are trusted as keyed)."""
+    present = {c.lower() for c in df.columns}
+    if "sale_date" in present:
+        if "year" not in present:
+            df = df.withColumn("year", F.year("sale_date"))
+        if "quarter" not in present:
+            df = df.withColumn("quarter",
+                               F.concat(F.lit("Q"), F.quarter("sale_date").cast("string")))
+    check_columns(df.schema, schema, allow_casts=True)
+    return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -45,3 +45,12 @@ def test_load_sales_from_path_and_catalog(spark, sf001):
     by_name = load_sales(spark, "sales_feed_view")
     assert by_path.schema == by_name.schema
     assert by_name.count() == by_path.count()
+
+
+def test_load_sales_derives_missing_calendar_columns(spark, sf001):
+    path = sf001 + "/product_sales.parquet"
+    bare = spark.read.parquet(path).drop("year", "quarter").where("sale_date IS NOT NULL").limit(50)
+    bare.createOrReplaceTempView("sales_without_calendar")
+    out = load_sales(spark, "sales_without_calendar")
+    assert [f.name for f in out.schema.fields] == [f.name for f in load_sales(spark, path).schema]
+    assert out.where("year <> year(sale_date) OR quarter <> concat('Q', quarter(sale_date))").count() == 0
