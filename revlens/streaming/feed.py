@@ -52,24 +52,27 @@ def _latest_change(key: tuple, batches: Iterator[pd.DataFrame],
     (negative amounts) and the new version; an older re-send emits nothing.
     """
     rows = pd.concat(list(batches), ignore_index=True)
-    rows = rows.sort_values(["ingested_at", "batch_id"], ascending=False, kind="stable")
-    best = rows.iloc[0]
-    new_key = (best["ingested_at"], best["batch_id"])
-    out = []
+    best = rows.sort_values(["ingested_at", "batch_id"], ascending=False, kind="stable").iloc[0]
+    best_at = pd.Timestamp(best["ingested_at"]).to_pydatetime()
+    best_batch = int(best["batch_id"])
+    changes = []
     if state.exists:
         at, batch, region, revenue = state.get
-        if (pd.Timestamp(at), batch) >= (pd.Timestamp(new_key[0]), new_key[1]):
+        if (pd.Timestamp(at).to_pydatetime(), batch) >= (best_at, best_batch):
             return
-        out.append((key[0], region, None if revenue is None else -revenue,
-                    -1 if revenue is not None else 0, -1))
-    revenue = best["revenue_usd"]
-    revenue = None if revenue is None or (isinstance(revenue, float) and pd.isna(revenue)) else revenue
-    region = best["region"] if isinstance(best["region"], str) else None
-    out.append((key[0], region, revenue, 1 if revenue is not None else 0, 1))
-    state.update((new_key[0].to_pydatetime() if hasattr(new_key[0], "to_pydatetime") else new_key[0],
-                  int(new_key[1]), region, revenue))
-    yield pd.DataFrame(out, columns=["sale_id", "region", "revenue_delta", "valued_delta",
-                                     "sales_delta"])
+        changes.append((key[0], region, None if revenue is None else -revenue,
+                        0 if revenue is None else -1, -1))
+    revenue = _value_or_none(best["revenue_usd"])
+    region = _value_or_none(best["region"])
+    changes.append((key[0], region, revenue, 0 if revenue is None else 1, 1))
+    state.update((best_at, best_batch, region, revenue))
+    yield pd.DataFrame(changes, columns=["sale_id", "region", "revenue_delta", "valued_delta",
+                                         "sales_delta"])
+
+
+def _value_or_none(value):
+    """pandas marks missing values as None, NaN or NA; the state wants None."""
+    return None if value is None or pd.isna(value) else value
 
 
 def revenue_by_region_stream(stream: DataFrame) -> DataFrame:
