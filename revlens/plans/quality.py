@@ -108,8 +108,14 @@ def batch_reconciliation(feed: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 def orphan_adjustments(adjustments: DataFrame, feed: DataFrame) -> DataFrame:
-    """Corrections whose sale_id no delivered row carries (an anti join)."""
-    return (adjustments.join(feed.select("sale_id"), "sale_id", "left_anti")
+    """Corrections whose sale_id no delivered row carries (an anti join).
+
+    The feed's sale ids are de-duplicated first; the partial aggregate folds
+    re-deliveries and copies map-side, so a much-repeated sale cannot pile up
+    in one join task.
+    """
+    delivered = feed.select("sale_id").distinct()
+    return (adjustments.join(delivered, "sale_id", "left_anti")
             .select("adjustment_id", "sale_id", "adjusted_at", "kind"))
 
 
