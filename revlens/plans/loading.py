@@ -166,6 +166,9 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int, target_dir:
     incoming = (feed.where(F.col("batch_id") == F.lit(batch_id))
                 .dropDuplicates(["sale_id"])
                 .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")))
+    # A reliable checkpoint computes its input twice (count, then write); on
+    # the delivery's rows alone that is cheap, and the merge below then reads
+    # them back instead of re-running the feed scan.
     incoming = incoming.checkpoint()
     ranges = [r["sale_range"] for r in incoming.select("sale_range").distinct().collect()]
     if not ranges:
