@@ -3,14 +3,19 @@ exact answers computed by brute force over the same sales)."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from revlens import jobs
 from revlens.plans import approx
+from tests.conftest import data_dir
 
+SCALES = pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 
-def test_distinct_customers_within_five_percent(spark, sf001):
-    sales = jobs.latest_sales(spark, sf001)
+
+@SCALES
+def test_distinct_customers_within_five_percent(spark, scale):
+    sales = jobs.latest_sales(spark, data_dir(scale))
     est = dict(approx.distinct_customers_by_country_approx(sales).collect())
     exact = dict(sales.groupBy("country").agg(F.count_distinct("customer_ref")).collect())
     assert est.keys() == exact.keys()
@@ -21,8 +26,9 @@ def test_distinct_customers_within_five_percent(spark, sf001):
             assert abs(est[country] - n) <= 0.05 * n, country
 
 
-def test_quantiles_respect_the_rank_bound(spark, sf001):
-    sales = jobs.latest_sales(spark, sf001)
+@SCALES
+def test_quantiles_respect_the_rank_bound(spark, scale):
+    sales = jobs.latest_sales(spark, data_dir(scale))
     got = {r["category"]: r for r in approx.sale_value_quantiles_approx(sales).collect()}
     values = {}
     for cat, v in sales.where(F.col("revenue_usd").isNotNull()).select(
@@ -41,8 +47,9 @@ def test_quantiles_respect_the_rank_bound(spark, sf001):
             assert min(abs(r - q * n) for r in range(lo, hi + 1)) <= 0.01 * n + 1, (cat, name)
 
 
-def test_heavy_hitters_found_with_close_counts(spark, sf001):
-    sales = jobs.latest_sales(spark, sf001)
+@SCALES
+def test_heavy_hitters_found_with_close_counts(spark, scale):
+    sales = jobs.latest_sales(spark, data_dir(scale))
     got = dict(approx.heavy_hitter_skus_approx(sales).collect())
     total = sales.count()
     exact = dict(sales.where(F.col("sku").isNotNull()).groupBy("sku").count().collect())
