@@ -386,8 +386,8 @@ def new_product_ramp(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # --- corrections and load time ----------------------------------------------
 
-#: Load time of the standard "as known then" run: the start of 2024.
-REPORT_CUTOFF = _dt.datetime(2024, 1, 1, 0, 0, 0)
+#: Load time of the standard "as known then" run: the start of 2024, UTC.
+REPORT_CUTOFF = "2024-01-01 00:00:00Z"
 
 
 def apply_sale_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -404,8 +404,7 @@ def net_revenue_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def revenue_as_of_load_time(spark: SparkSession, base_dir: str) -> DataFrame:
     """Region-year revenue as known at the start of 2024."""
-    return adjustments.revenue_as_of_load_time(load_sales_feed(spark, base_dir),
-                                               REPORT_CUTOFF.strftime("%Y-%m-%d %H:%M:%S"))
+    return adjustments.revenue_as_of_load_time(load_sales_feed(spark, base_dir), REPORT_CUTOFF)
 
 
 # --- approximate figures ------------------------------------------------------

@@ -60,7 +60,12 @@ def net_revenue_by_region_year(sales: DataFrame, adjustments: DataFrame) -> Data
 
 
 def revenue_as_of_load_time(feed: DataFrame, cutoff: _dt.datetime | str) -> DataFrame:
-    """Region-year revenue and sale count from the deliveries loaded by ``cutoff``."""
+    """Region-year revenue and sale count from the deliveries loaded by ``cutoff``.
+
+    ``cutoff`` is an instant: a time-zone-aware datetime or a string with an
+    offset such as ``"2024-01-01 00:00:00Z"``; values without a zone are read
+    in the session's time zone.
+    """
     loaded = latest_versions(feed.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")))
     out = revenue_by(loaded, ["region", "year"], revenue=total(), n_sales=F.count(F.lit(1)))
     return out.select("region", "year", "revenue", "n_sales")

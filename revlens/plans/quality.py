@@ -144,7 +144,10 @@ def late_arrivals_by_month(feed: DataFrame, late_after_days: int = 7) -> DataFra
     days after the sale, and the longest delay."""
     first = first_versions(feed.where(F.col("sale_date").isNotNull())
                            .select("sale_id", "batch_id", "ingested_at", "sale_date"))
-    delay = F.datediff(F.to_date("ingested_at"), F.col("sale_date"))
+    # The load day is the UTC calendar day of the load instant, whatever the
+    # session's time zone.
+    load_day = F.date_from_unix_date(F.floor(F.unix_seconds("ingested_at") / 86400).cast("int"))
+    delay = F.datediff(load_day, F.col("sale_date"))
     return (first.withColumn("_delay", delay)
             .groupBy(F.trunc("sale_date", "month").alias("month"))
             .agg(F.count(F.lit(1)).alias("n_sales"),
