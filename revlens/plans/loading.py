@@ -153,19 +153,31 @@ def pending_batches(spark: SparkSession, batches: DataFrame, target_dir: str) ->
     return [r["batch_id"] for r in todo.orderBy("delivered_at", "batch_id").collect()]
 
 
-def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int, target_dir: str,
+def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int], target_dir: str,
                 range_width: int = DEFAULT_RANGE_WIDTH) -> int:
-    """Merge one delivery into the table at ``target_dir/data`` by ``sale_id``.
+    """Merge one delivery, or a run of consecutive ones, into ``target_dir/data``.
 
-    Rows of the delivery replace stored rows with the same ``sale_id``; exact
-    copies inside the delivery count once. Only the ``sale_id`` ranges the
-    delivery touches are read and rewritten (dynamic partition overwrite).
-    Returns the number of distinct sales merged.
+    Rows replace stored rows with the same ``sale_id``; exact copies inside a
+    delivery count once. For a run of deliveries (given in load order) the
+    row of the latest delivery wins, exactly as if they were merged one by
+    one. Only the ``sale_id`` ranges the rows touch are read and rewritten
+    (dynamic partition overwrite). Returns the number of ranges rewritten.
     """
+    run = [batch_id] if isinstance(batch_id, int) else list(batch_id)
     data_path = os.path.join(target_dir, "data")
-    incoming = (feed.where(F.col("batch_id") == F.lit(batch_id))
-                .dropDuplicates(["sale_id"])
-                .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")))
+    rows = feed.where(F.col("batch_id").isin(run))
+    if len(run) == 1:
+        rows = rows.dropDuplicates(["sale_id"])
+    else:
+        # Load position of each delivery in the run; at most len(run) rows.
+        order = spark.createDataFrame([(int(b), i) for i, b in enumerate(run)],
+                                      "batch_id long, _load_pos int")
+        latest = Window.partitionBy("sale_id").orderBy(F.col("_load_pos").desc())
+        rows = (rows.join(F.broadcast(order), "batch_id")
+                .withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
+                .select(*SALES_COLUMNS))
+    incoming = rows.withColumn("sale_range",
+                               F.floor(F.col("sale_id") / range_width).cast("long"))
     # A reliable checkpoint computes its input twice (count, then write); on
     # the delivery's rows alone that is cheap, and the merge below then reads
     # them back instead of re-running the feed scan.
@@ -186,33 +198,38 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int, target_dir:
     return len(ranges)
 
 
-def record_batch(spark: SparkSession, target_dir: str, batch_id: int) -> None:
-    """Durably note that ``batch_id`` has been merged (one small file per delivery)."""
-    log = spark.createDataFrame([(int(batch_id), _dt.datetime.now(_dt.timezone.utc))],
+def record_batches(spark: SparkSession, target_dir: str, batch_ids: list[int]) -> None:
+    """Durably note that ``batch_ids`` have been merged (one small file per commit)."""
+    now = _dt.datetime.now(_dt.timezone.utc)
+    log = spark.createDataFrame([(int(b), now) for b in batch_ids],
                                 "batch_id long, loaded_at timestamp")
     log.coalesce(1).write.mode("append").parquet(os.path.join(target_dir, "_loaded"))
 
 
 def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, target_dir: str,
                  max_batches: int | None = None,
-                 range_width: int = DEFAULT_RANGE_WIDTH) -> int:
+                 range_width: int = DEFAULT_RANGE_WIDTH,
+                 batches_per_commit: int = 1) -> int:
     """Merge every unrecorded delivery of ``batches`` in load order.
 
-    Each delivery is recorded only after its merge has committed; on start the
+    Deliveries are recorded only after their merge has committed; on start the
     recorded ones are skipped. If a run stops between a merge and its record,
-    the next run merges that delivery again, which leaves the table as it was.
+    the next run merges those deliveries again, which leaves the table as it
+    was. ``batches_per_commit`` merges that many consecutive deliveries per
+    commit (same final table, fewer jobs for a long backlog).
     ``max_batches`` stops early (used to exercise a restart). Returns the
     number of deliveries loaded in this run.
     """
     shared_dir(spark)
-    done = 0
-    for batch_id in pending_batches(spark, batches, target_dir):
-        if max_batches is not None and done >= max_batches:
-            break
-        merge_batch(spark, feed, batch_id, target_dir, range_width)
-        record_batch(spark, target_dir, batch_id)
-        done += 1
-    return done
+    pending = pending_batches(spark, batches, target_dir)
+    if max_batches is not None:
+        pending = pending[:max_batches]
+    step = max(1, int(batches_per_commit))
+    for start in range(0, len(pending), step):
+        run = pending[start:start + step]
+        merge_batch(spark, feed, run if len(run) > 1 else run[0], target_dir, range_width)
+        record_batches(spark, target_dir, run)
+    return len(pending)
 
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:

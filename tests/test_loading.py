@@ -78,6 +78,17 @@ def test_batch_load_resumes_after_a_stop(spark, small, tmp_path):
     assert rows(loading.read_loaded(spark, stopped)) == expected
 
 
+def test_runs_of_deliveries_give_the_same_table(spark, small, tmp_path):
+    feed = load_sales_feed(spark, small)
+    batches = load_table(spark, small, "feed_batches")
+    expected = rows(loading.latest_loaded_rows(feed, batches))
+    target = str(tmp_path / "runs")
+    loading.load_batches(spark, feed, batches, target, max_batches=7, batches_per_commit=3)
+    assert len(loading.pending_batches(spark, batches, target)) == batches.count() - 7
+    loading.load_batches(spark, feed, batches, target, batches_per_commit=8)
+    assert rows(loading.read_loaded(spark, target)) == expected
+
+
 def test_merge_again_after_a_missing_record_is_harmless(spark, small, tmp_path):
     feed = load_sales_feed(spark, small)
     batches = load_table(spark, small, "feed_batches")
