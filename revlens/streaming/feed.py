@@ -120,17 +120,24 @@ def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkS
 
 
 def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
-                          available_now: bool = True, state_partitions: int | None = None):
+                          available_now: bool = True, state_partitions: int | None = None,
+                          deliveries_per_trigger: int = 1):
     """Start the region-totals query; each trigger writes a full snapshot of the
     totals to ``work_dir/totals/epoch=<n>``, so a replayed trigger rewrites the
-    same snapshot. Returns the started query."""
+    same snapshot. Returns the started query.
+
+    The kept version of a sale depends only on its load time and delivery, not
+    on arrival order, so ``deliveries_per_trigger`` may exceed one to work off a
+    backlog; totals are then emitted after each group of deliveries.
+    """
     spark = _stream_session(spark, state_partitions)
     totals_dir = os.path.join(work_dir, "totals")
 
     def write_snapshot(df: DataFrame, epoch: int) -> None:
         df.coalesce(1).write.mode("overwrite").parquet(os.path.join(totals_dir, f"epoch={epoch}"))
 
-    writer = (revenue_by_region_stream(read_feed_stream(spark, landing_dir))
+    writer = (revenue_by_region_stream(read_feed_stream(spark, landing_dir,
+                                                        deliveries_per_trigger))
               .writeStream.outputMode("complete")
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
               .foreachBatch(write_snapshot))
