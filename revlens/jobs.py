@@ -35,7 +35,7 @@ def latest_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     return latest_versions(load_sales_feed(spark, base_dir))
 
 
-# --- reference reports ----------------------------------------------------
+# --- core dashboard reports ----------------------------------------------------
 
 def avg_revenue_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean sale-line revenue per stored year."""

@@ -5,7 +5,7 @@ import os
 _HERE = os.path.dirname(__file__)
 
 
-def reference_sql(name: str) -> str:
+def report_sql(name: str) -> str:
     """Text of the plain-SQL statement of report ``name``, kept beside its code.
 
     The statements restate each report over the raw tables in portable SQL
@@ -16,7 +16,7 @@ def reference_sql(name: str) -> str:
         return fh.read()
 
 
-def reference_sql_names() -> list[str]:
+def report_sql_names() -> list[str]:
     """Names of the reports that have a plain-SQL statement."""
     folder = os.path.join(_HERE, "sql")
     return sorted(f[:-4] for f in os.listdir(folder) if f.endswith(".sql"))

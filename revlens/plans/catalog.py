@@ -1,4 +1,4 @@
-"""Reports that label sales from the reference tables: product catalogue
+"""Reports that label sales from the lookup tables: product catalogue
 (family, launch date), country map and category codes.
 """
 

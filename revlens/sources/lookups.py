@@ -1,4 +1,4 @@
-"""Small reference tables: country spellings, product catalogue, category codes.
+"""Small lookup tables: country spellings, product catalogue, category codes.
 
 The catalogue is keyed by ``sku`` and the category codes by ``category_id``
 (each value once), so joins on those keys never multiply sales rows. Country

@@ -6,11 +6,11 @@ from __future__ import annotations
 import pytest
 
 from revlens import jobs
-from revlens.plans import reference_sql, reference_sql_names
+from revlens.plans import report_sql, report_sql_names
 from tests.conftest import data_dir
-from tests.oracle import compare, duck_rows
+from tests.sql_compare import compare, duck_rows
 
-NAMES = reference_sql_names()
+NAMES = report_sql_names()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
@@ -18,7 +18,7 @@ NAMES = reference_sql_names()
 def test_matches_sql(spark, name, scale):
     base = data_dir(scale)
     df = getattr(jobs, name)(spark, base)
-    cols, expected = duck_rows(reference_sql(name), base)
+    cols, expected = duck_rows(report_sql(name), base)
     assert df.columns == cols
     problems = compare([tuple(r) for r in df.collect()], expected)
     assert not problems, problems
