@@ -444,6 +444,12 @@ REBUILD_COLUMNS = ["sale_id", "sale_date", "year", "region", "country", "sku", "
                    "units_sold", "revenue_usd"]
 
 
+def _curated_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return loading.curate_rows(load_sales_feed(spark, base_dir),
+                               load_table(spark, base_dir, "product_catalog"),
+                               load_table(spark, base_dir, "country_map"))
+
+
 def _curated(spark: SparkSession, base_dir: str):
     return loading.curate(load_sales_feed(spark, base_dir),
                           load_table(spark, base_dir, "product_catalog"),
@@ -455,15 +461,14 @@ def ingest_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
     Returns the curated table as written.
     """
-    good, bad = _curated(spark, base_dir)
-    paths = loading.write_curated(good, bad, fresh_dir(spark, "curated"))
+    paths = loading.write_curated(_curated_rows(spark, base_dir), fresh_dir(spark, "curated"))
     return loading.read_curated(spark, paths["sales"])
 
 
 def rebuild_year_partition(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """Rebuild the 2024 partition of a freshly written curated table and return its rows."""
-    good, bad = _curated(spark, base_dir)
-    paths = loading.write_curated(good, bad, fresh_dir(spark, "curated"))
+    good, _ = _curated(spark, base_dir)
+    paths = loading.write_curated(_curated_rows(spark, base_dir), fresh_dir(spark, "curated"))
     loading.rebuild_year(good, paths["sales"], year)
     table = loading.read_curated(spark, paths["sales"])
     return table.where(F.col("year") == year).select(*REBUILD_COLUMNS)

@@ -1,10 +1,10 @@
 """Loading the raw feed into the curated sales table.
 
-* :func:`curate` validates the latest version of each sale and standardises
-  country, region, year and quarter; failing rows go to quarantine with
-  reason codes.
-* :func:`write_curated` writes both outputs; the sales table is partitioned
-  by year, and a re-run replaces it rather than adding to it.
+* :func:`curate_rows` validates the latest version of each sale and
+  standardises country, region, year and quarter; failing rows carry reason
+  codes for the quarantine.
+* :func:`write_curated` writes the curated table (partitioned by year) and the
+  quarantine in one pass; a re-run replaces them rather than adding to them.
 * :func:`rebuild_year` replaces one year's partition and leaves the others.
 * :func:`load_batches` merges deliveries one after another into a table
   keyed by ``sale_id``, recording each delivery after its merge commits so a
@@ -48,22 +48,34 @@ def _checked(latest: DataFrame, catalog: DataFrame, country_map: DataFrame) -> D
     return rows.withColumn("reasons", reasons)
 
 
-def curate(feed: DataFrame, catalog: DataFrame, country_map: DataFrame
-           ) -> tuple[DataFrame, DataFrame]:
-    """``(good, quarantine)`` from the latest delivered version of each sale.
+def curate_rows(feed: DataFrame, catalog: DataFrame, country_map: DataFrame) -> DataFrame:
+    """The latest delivered version of each sale with its ``reasons`` for quarantine.
 
-    A sale whose latest version is bad is quarantined; an older good version
-    does not stand in for it. Good rows get the canonical country and region,
-    and year and quarter recomputed from ``sale_date``.
+    Rows without reasons are good and carry the canonical country and region,
+    and year and quarter recomputed from ``sale_date``; quarantined rows keep
+    their stored values. A sale whose latest version is bad is quarantined; an
+    older good version does not stand in for it.
     """
     checked = _checked(latest_versions(feed), catalog, country_map)
-    good = (checked.where(F.size("reasons") == 0)
-            .withColumn("region", F.col("_canon_region"))
-            .withColumn("country", F.col("_canon_country"))
-            .withColumn("year", F.year("sale_date"))
-            .withColumn("quarter", quarter_label("sale_date"))
-            .select(*SALES_COLUMNS))
-    bad = checked.where(F.size("reasons") > 0).select(*SALES_COLUMNS, "reasons")
+    good = F.size("reasons") == 0
+    standard = {
+        "region": F.col("_canon_region"),
+        "country": F.col("_canon_country"),
+        "year": F.year("sale_date"),
+        "quarter": quarter_label("sale_date"),
+    }
+    return checked.select(
+        *[F.when(good, standard[c]).otherwise(F.col(c)).alias(c) if c in standard else F.col(c)
+          for c in SALES_COLUMNS],
+        "reasons")
+
+
+def curate(feed: DataFrame, catalog: DataFrame, country_map: DataFrame
+           ) -> tuple[DataFrame, DataFrame]:
+    """``(good, quarantine)`` views of :func:`curate_rows`."""
+    rows = curate_rows(feed, catalog, country_map)
+    good = rows.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
+    bad = rows.where(F.size("reasons") > 0)
     return good, bad
 
 
@@ -77,17 +89,21 @@ def standardized_revenue_by_region_year(good: DataFrame) -> DataFrame:
             .orderBy(F.col("revenue").desc_nulls_first(), "region", "year"))
 
 
-def write_curated(good: DataFrame, quarantine: DataFrame, target_dir: str) -> dict[str, str]:
-    """Write the curated sales (partitioned by year) and the quarantine.
+def write_curated(rows: DataFrame, target_dir: str) -> dict[str, str]:
+    """Write the curated sales and the quarantine in one pass over the feed.
 
-    Both are written in overwrite mode, so running the load again replaces the
-    previous output instead of duplicating it.
+    ``rows`` comes from :func:`curate_rows`. One write, partitioned by
+    ``status`` and ``year``, yields ``target_dir/status=curated`` (the curated
+    table, partitioned by year) and ``target_dir/status=quarantine`` (rows
+    with their reason codes), so the version pick over the feed runs once.
+    The write replaces ``target_dir``; running the load again replaces rather
+    than duplicates.
     """
-    paths = {"sales": os.path.join(target_dir, "sales"),
-             "quarantine": os.path.join(target_dir, "quarantine")}
-    good.write.mode("overwrite").partitionBy("year").parquet(paths["sales"])
-    quarantine.write.mode("overwrite").parquet(paths["quarantine"])
-    return paths
+    status = F.when(F.size("reasons") == 0, F.lit("curated")).otherwise(F.lit("quarantine"))
+    (rows.withColumn("status", status)
+         .write.mode("overwrite").partitionBy("status", "year").parquet(target_dir))
+    return {"sales": os.path.join(target_dir, "status=curated"),
+            "quarantine": os.path.join(target_dir, "status=quarantine")}
 
 
 def write_latest_sales(feed: DataFrame, path: str) -> None:

@@ -38,20 +38,29 @@ def test_curate_splits_good_and_quarantine(spark, small):
     assert bad.where(F.size("reasons") == 0).count() == 0
 
 
+def _rows_of(spark, base):
+    return loading.curate_rows(load_sales_feed(spark, base),
+                               load_table(spark, base, "product_catalog"),
+                               load_table(spark, base, "country_map"))
+
+
 def test_write_is_partitioned_and_rerun_replaces(spark, small, tmp_path):
     good, bad = _curate(spark, small)
     target = str(tmp_path / "curated")
-    paths = loading.write_curated(good, bad, target)
+    paths = loading.write_curated(_rows_of(spark, small), target)
     assert any(p.startswith("year=") for p in os.listdir(paths["sales"]))
     first = rows(loading.read_curated(spark, paths["sales"]))
-    loading.write_curated(good, bad, target)
+    assert first == rows(good)
+    loading.write_curated(_rows_of(spark, small), target)
     assert rows(loading.read_curated(spark, paths["sales"])) == first
-    assert spark.read.parquet(paths["quarantine"]).count() == bad.count()
+    quarantined = spark.read.parquet(paths["quarantine"])
+    assert quarantined.count() == bad.count()
+    assert quarantined.where("size(reasons) = 0").count() == 0
 
 
 def test_rebuild_touches_only_one_year(spark, small, tmp_path):
-    good, bad = _curate(spark, small)
-    paths = loading.write_curated(good, bad, str(tmp_path / "curated"))
+    good, _ = _curate(spark, small)
+    paths = loading.write_curated(_rows_of(spark, small), str(tmp_path / "curated"))
     other = os.path.join(paths["sales"], "year=2023")
     before = sorted(os.listdir(other))
     table_before = rows(loading.read_curated(spark, paths["sales"]))
