@@ -391,9 +391,17 @@ REPORT_CUTOFF = "2024-01-01 00:00:00Z"
 
 
 def apply_sale_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Revenue of every surviving sale before and after its winning correction."""
-    return adjustments.apply_sale_adjustments(latest_sales(spark, base_dir),
-                                              load_table(spark, base_dir, "sale_adjustments"))
+    """Revenue of every surviving sale before and after its winning correction.
+
+    Stores the latest sale versions as a table keyed by ``sale_id``, upserts
+    the corrections into it (voids delete, others update), and returns the
+    table's sale id, delivered and corrected revenue, and correction id.
+    """
+    target = fresh_dir(spark, "corrected-sales")
+    loading.write_keyed_table(latest_sales(spark, base_dir), target)
+    loading.upsert_adjustments(spark, load_table(spark, base_dir, "sale_adjustments"), target)
+    return spark.read.parquet(target + "/data").select(
+        "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id")
 
 
 def net_revenue_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import quarter_label
 from revlens.session import shared_dir
-from revlens.operators.dedup import latest_versions
+from revlens.operators.dedup import latest_versions, pick_version
 from revlens.sources.lookups import attach_country
 from revlens.sources.schemas import PRODUCT_SALES
 
@@ -248,6 +248,58 @@ def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, targe
     return len(pending)
 
 
+def write_keyed_table(rows: DataFrame, target_dir: str,
+                      range_width: int = DEFAULT_RANGE_WIDTH) -> None:
+    """Write one row per ``sale_id`` as a table partitioned by ``sale_id`` range,
+    ready for :func:`upsert_adjustments`: ``original_revenue_usd`` records the
+    delivered revenue and ``adjustment_id`` the correction applied (none yet)."""
+    (rows.withColumn("original_revenue_usd", F.col("revenue_usd"))
+         .withColumn("adjustment_id", F.lit(None).cast("bigint"))
+         .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long"))
+         .write.mode("overwrite").partitionBy("sale_range")
+         .parquet(os.path.join(target_dir, "data")))
+
+
+def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir: str,
+                       range_width: int = DEFAULT_RANGE_WIDTH) -> int:
+    """Apply the winning correction of each sale to the keyed table in ``target_dir``.
+
+    The table is one written by :func:`write_keyed_table`. Voided sales are
+    deleted; other corrected sales get ``revenue_usd`` set to the correction's
+    value and ``adjustment_id`` to its id; ``original_revenue_usd`` keeps the
+    delivered value. Corrections for sales the table does not hold are
+    ignored. Only the ``sale_id`` ranges with corrections are rewritten.
+    Running it again with the same corrections leaves the table unchanged,
+    because the winner is chosen from the corrections alone.
+    Returns the number of ranges rewritten.
+    """
+    data_path = os.path.join(target_dir, "data")
+    winners = (pick_version(adjustments, "sale_id", ("adjusted_at", "adjustment_id"))
+               .select(F.col("sale_id").alias("_adj_sale"),
+                       F.col("adjustment_id").alias("_adj_id"), "kind", "new_revenue_usd",
+                       F.floor(F.col("sale_id") / range_width).cast("long").alias("_adj_range")))
+    winners = winners.checkpoint()
+    ranges = [r["_adj_range"] for r in winners.select("_adj_range").distinct().collect()]
+    if not ranges or not _table_exists(spark, data_path):
+        return 0
+    stored = spark.read.parquet(data_path).where(F.col("sale_range").isin(ranges))
+    joined = stored.join(winners.drop("_adj_range"), F.col("sale_id") == F.col("_adj_sale"),
+                         "left")
+    corrected = F.col("_adj_id").isNotNull()
+    updated = (joined.where(~corrected | (F.col("kind") != "void"))
+               .withColumn("revenue_usd",
+                           F.when(corrected, F.col("new_revenue_usd"))
+                            .otherwise(F.col("revenue_usd")))
+               .withColumn("adjustment_id",
+                           F.when(corrected, F.col("_adj_id")).otherwise(F.col("adjustment_id")))
+               .drop("_adj_sale", "_adj_id", "kind", "new_revenue_usd"))
+    # Cut the lineage to the stored files before overwriting them.
+    updated = updated.checkpoint()
+    (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("sale_range").parquet(data_path))
+    return len(ranges)
+
+
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
     """The merged table: one row per loaded ``sale_id``, columns as stored."""
     data_path = os.path.join(target_dir, "data")

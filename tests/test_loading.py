@@ -107,3 +107,31 @@ def test_merge_again_after_a_missing_record_is_harmless(spark, small, tmp_path):
     once = rows(loading.read_loaded(spark, target))
     loading.merge_batch(spark, feed, first, target)
     assert rows(loading.read_loaded(spark, target)) == once
+
+
+def test_corrections_upsert_is_idempotent_and_local(spark, small, tmp_path):
+    from revlens.operators import latest_versions
+    from revlens.plans import adjustments as adj_plans
+
+    feed = load_sales_feed(spark, small)
+    corrections = load_table(spark, small, "sale_adjustments")
+    latest = latest_versions(feed)
+    target = str(tmp_path / "keyed")
+    width = 10
+    loading.write_keyed_table(latest, target, range_width=width)
+    data = os.path.join(target, "data")
+    touched = {f"sale_range={r[0] // width}" for r in corrections.select("sale_id").collect()}
+    untouched = sorted(d for d in os.listdir(data) if d.startswith("sale_range=") and d not in touched)
+    assert untouched
+    before = {d: sorted(os.listdir(os.path.join(data, d))) for d in untouched}
+
+    loading.upsert_adjustments(spark, corrections, target, range_width=width)
+    once = rows(spark.read.parquet(data).select(
+        "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id"))
+    assert once == rows(adj_plans.apply_sale_adjustments(latest, corrections))
+    assert {d: sorted(os.listdir(os.path.join(data, d))) for d in untouched} == before
+
+    loading.upsert_adjustments(spark, corrections, target, range_width=width)
+    again = rows(spark.read.parquet(data).select(
+        "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id"))
+    assert again == once
