@@ -20,7 +20,9 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     whose values are all NULL get ``n = 0`` and a NULL median.
     """
     v = F.col(value)
-    counts = df.where(v.isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    # One aggregation feeds both the group sizes and the running counts.
+    all_counts = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    counts = all_counts.where(v.isNotNull())
     ordered = Window.partitionBy(group).orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ran = (counts.withColumn("_cum", F.sum("_n").over(ordered))
@@ -35,7 +37,8 @@ def exact_median(df: DataFrame, group: str, value: str) -> DataFrame:
     middles = ran.groupBy(group).agg(
         F.max(F.when(covers(lower), v)).alias("_lo"),
         F.max(F.when(covers(upper), v)).alias("_hi"))
-    sizes = df.groupBy(group).agg(F.count(v).alias("n"))
+    sizes = all_counts.groupBy(group).agg(
+        F.coalesce(F.sum(F.when(v.isNotNull(), F.col("_n"))), F.lit(0)).alias("n"))
     joined = sizes.join(middles, sizes[group].eqNullSafe(middles[group]), "left")
     median = ((joined["_lo"] + joined["_hi"]) / 2).cast("double")
     return joined.select(sizes[group].alias(group), "n", median.alias("median"))

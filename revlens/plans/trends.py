@@ -45,22 +45,21 @@ def rolling_three_month_product_revenue(sales: DataFrame) -> DataFrame:
 
 
 def product_rank_change_yoy(sales: DataFrame) -> DataFrame:
-    """Each product's revenue rank per year and how far it moved since the year before."""
+    """Each product's revenue rank per year and how far it moved since the year before.
+
+    The prior rank comes from the previous row of the product's own yearly
+    series, used only when that row is the previous calendar year, so the
+    ranked totals are computed once.
+    """
     totals = revenue_by(sales.where(F.col("year").isNotNull()), ["year", "product_name"])
     ranked = rank_within(totals, "year", "revenue", name="rank").withColumn(
         "rank", F.col("rank").cast("int"))
-    prior = ranked.select(
-        (F.col("year") + 1).alias("_next_year"),
-        F.col("product_name").alias("_prior_name"),
-        F.col("rank").alias("prior_rank"))
-    joined = ranked.join(
-        prior,
-        (ranked["year"] == prior["_next_year"])
-        & ranked["product_name"].eqNullSafe(prior["_prior_name"]),
-        "left")
-    return joined.select(
-        "year", "product_name", "revenue", "rank", "prior_rank",
-        (F.col("prior_rank") - F.col("rank")).cast("int").alias("rank_change"))
+    by_product = Window.partitionBy("product_name").orderBy("year")
+    follows = F.lag("year").over(by_product) == F.col("year") - 1
+    prior = F.when(follows, F.lag("rank").over(by_product))
+    return (ranked.withColumn("prior_rank", prior.cast("int"))
+            .select("year", "product_name", "revenue", "rank", "prior_rank",
+                    (F.col("prior_rank") - F.col("rank")).cast("int").alias("rank_change")))
 
 
 def product_revenue_pareto(sales: DataFrame, head_share: float = 0.8) -> DataFrame:
@@ -87,9 +86,8 @@ def daily_revenue_anomalies(sales: DataFrame, window_days: int = 28,
     Days without sales count as zero revenue between a region's first and
     last sale date.
     """
-    dated = _dated(sales)
-    daily = revenue_by(dated, ["region", "sale_date"], day_revenue=total())
-    span = dated.groupBy("region").agg(F.min("sale_date").alias("_first"),
+    daily = revenue_by(_dated(sales), ["region", "sale_date"], day_revenue=total())
+    span = daily.groupBy("region").agg(F.min("sale_date").alias("_first"),
                                        F.max("sale_date").alias("_last"))
     calendar = span.select(
         F.col("region").alias("_region"),
