@@ -41,9 +41,12 @@ def star_sales(spark: SparkSession, base_dir: str) -> DataFrame:
     part = load_table(spark, base_dir, "part")
     cust_geo = customer.join(F.broadcast(_geography(spark, base_dir)),
                              customer["c_nationkey"] == F.col("n_nationkey"))
+    # Orders meet their customer's geography first (an orders-sized join), so
+    # line items are shuffled twice (by order, then by part) instead of three
+    # times; inner joins give the same rows in any order.
+    order_geo = orders.join(cust_geo, orders["o_custkey"] == cust_geo["c_custkey"])
     joined = (lineitem
-              .join(orders, lineitem["l_orderkey"] == orders["o_orderkey"])
-              .join(cust_geo, F.col("o_custkey") == F.col("c_custkey"))
+              .join(order_geo, lineitem["l_orderkey"] == order_geo["o_orderkey"])
               .join(part, lineitem["l_partkey"] == part["p_partkey"]))
     order_date = F.col("o_orderdate")
     return joined.select(
