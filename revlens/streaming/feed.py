@@ -105,23 +105,30 @@ def first_sales_stream(stream: DataFrame) -> DataFrame:
     return stream.dropDuplicates(["sale_id"]).select(*DEDUP_COLUMNS)
 
 
-def _stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """The session to start a query in.
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _stream_session(spark: SparkSession, state_partitions: int | None,
+                    rocksdb: bool = True) -> SparkSession:
+    """A child session to start a query in, leaving the caller's settings alone.
 
     A stream's state is split into ``spark.sql.shuffle.partitions`` parts,
-    fixed when its checkpoint is first written. ``state_partitions`` sets that
-    number in a child session, leaving the caller's settings untouched.
+    fixed when its checkpoint is first written; ``state_partitions`` sets that
+    number. With ``rocksdb`` the state lives in RocksDB on local disk rather
+    than on the JVM heap, which keeps one entry per sale affordable. Use the
+    same settings when restarting from an existing checkpoint.
     """
-    if state_partitions is None:
-        return spark
     child = spark.newSession()
-    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    if state_partitions is not None:
+        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    if rocksdb:
+        child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     return child
 
 
 def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
                           available_now: bool = True, state_partitions: int | None = None,
-                          deliveries_per_trigger: int = 1):
+                          deliveries_per_trigger: int = 1, rocksdb: bool = True):
     """Start the region-totals query; each trigger writes a full snapshot of the
     totals to ``work_dir/totals/epoch=<n>``, so a replayed trigger rewrites the
     same snapshot. Returns the started query.
@@ -130,7 +137,7 @@ def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
     on arrival order, so ``deliveries_per_trigger`` may exceed one to work off a
     backlog; totals are then emitted after each group of deliveries.
     """
-    spark = _stream_session(spark, state_partitions)
+    spark = _stream_session(spark, state_partitions, rocksdb)
     totals_dir = os.path.join(work_dir, "totals")
 
     def write_snapshot(df: DataFrame, epoch: int) -> None:
@@ -153,13 +160,14 @@ def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
-                   available_now: bool = True, state_partitions: int | None = None):
+                   available_now: bool = True, state_partitions: int | None = None,
+                   rocksdb: bool = True):
     """Start the dedup query, appending passed rows to ``work_dir/sales``.
 
     The file sink records committed files in its own log, so with the
     checkpoint a restart appends each row exactly once. Returns the query.
     """
-    spark = _stream_session(spark, state_partitions)
+    spark = _stream_session(spark, state_partitions, rocksdb)
     writer = (first_sales_stream(read_feed_stream(spark, landing_dir))
               .writeStream.outputMode("append").format("parquet")
               .option("path", os.path.join(work_dir, "sales"))
