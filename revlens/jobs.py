@@ -508,3 +508,9 @@ def sku_price_realisation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Realised unit price and discount depth per catalogue sku and quarter."""
     return catalog.sku_price_realisation(latest_sales(spark, base_dir),
                                          load_table(spark, base_dir, "product_catalog"))
+
+
+def top_products_by_units_per_canonical_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top three products per canonical country by units sold."""
+    return catalog.top_products_by_units_per_canonical_country(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"), n=3)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import MONEY_TOTAL, REVENUE, money, ratio, total
 from revlens.operators.aggregate import revenue_by
-from revlens.operators.ranking import top_n_per_group
+from revlens.operators.ranking import rank_within, top_n_per_group
 from revlens.sources.lookups import attach_country
 
 ENRICHED_COLUMNS = [
@@ -90,6 +90,23 @@ def top_products_per_canonical_country(sales: DataFrame, country_map: DataFrame,
                .select("country_name", "product_name", money("revenue").alias("revenue")))
 
 
+def top_products_by_units_per_canonical_country(sales: DataFrame, country_map: DataFrame,
+                                                n: int = 3) -> DataFrame:
+    """Top ``n`` products of each canonical country by units sold (returns net).
+
+    Set beside :func:`top_products_per_canonical_country`, it shows where the
+    products that sell the most pieces differ from those that bring the most
+    revenue. NULL unit totals rank first; ties are kept.
+    """
+    labelled = attach_country(sales, country_map, name_as="country_name", region_as="_region")
+    totals = revenue_by(labelled, ["country_name", "product_name"],
+                        units=F.sum("units_sold").cast("bigint"), revenue=total())
+    ranked = rank_within(totals, "country_name", "units", name="_rank").where(F.col("_rank") <= n)
+    return (ranked.orderBy(F.col("country_name").asc_nulls_last(),
+                           F.col("units").desc_nulls_first(), F.col("product_name"))
+                  .select("country_name", "product_name", "units", "revenue"))
+
+
 def sku_price_realisation(sales: DataFrame, catalog: DataFrame) -> DataFrame:
     """Realised price per unit against list price, per catalogue sku and quarter.
 
@@ -112,5 +129,6 @@ def sku_price_realisation(sales: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 __all__ = ["enriched_sales_view", "revenue_by_family_year", "revenue_by_category_label",
-           "new_product_ramp", "top_products_per_canonical_country", "sku_price_realisation",
+           "new_product_ramp", "top_products_per_canonical_country",
+           "top_products_by_units_per_canonical_country", "sku_price_realisation",
            "ENRICHED_COLUMNS", "REVENUE"]
