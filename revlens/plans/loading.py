@@ -126,9 +126,16 @@ def rebuild_year(good: DataFrame, sales_path: str, year: int) -> DataFrame:
 
     Dynamic partition overwrite replaces only the partitions present in the
     written rows, i.e. only ``year``; the other years keep their files.
-    Running it again writes the same partition again.
+    Should the year have no valid rows any more, its partition is replaced by
+    an empty one rather than left as it was. Running it again writes the same
+    partition again.
     """
     rows = good.where(F.col("year") == F.lit(year))
+    if rows.limit(1).count() == 0:
+        # Nothing to write means dynamic overwrite would replace nothing.
+        (rows.drop("year").coalesce(1).write.mode("overwrite")
+             .parquet(os.path.join(sales_path, f"year={year}")))
+        return rows
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("year").parquet(sales_path))
     return rows

@@ -70,6 +70,15 @@ def test_rebuild_touches_only_one_year(spark, small, tmp_path):
     assert rows(loading.read_curated(spark, paths["sales"])) == table_before
 
 
+def test_rebuild_of_a_year_without_valid_rows_empties_it(spark, small, tmp_path):
+    good, _ = _curate(spark, small)
+    paths = loading.write_curated(_rows_of(spark, small), str(tmp_path / "curated"))
+    loading.rebuild_year(good.where("year <> 2023"), paths["sales"], 2023)
+    table = loading.read_curated(spark, paths["sales"])
+    assert table.where("year = 2023").count() == 0
+    assert rows(table) == rows(good.where("year <> 2023"))
+
+
 def test_batch_load_resumes_after_a_stop(spark, small, tmp_path):
     feed = load_sales_feed(spark, small)
     batches = load_table(spark, small, "feed_batches")
