@@ -19,10 +19,12 @@ def test_region_filter_applies_to_the_latest_version(spark, sf001):
 
 
 def test_region_filter_reaches_the_scan_of_a_stored_table(spark, sf001, tmp_path):
+    from revlens.plans import loading, reports
+    from revlens.sources import load_sales_feed
     path = str(tmp_path / "latest")
-    jobs.latest_sales(spark, sf001).write.partitionBy("year").parquet(path)
-    from revlens.plans import reports
+    loading.write_latest_sales(load_sales_feed(spark, sf001), path)
     stored = spark.read.parquet(path)
+    assert stored.count() == jobs.latest_sales(spark, sf001).count()
     text = plan(reports.region_quarterly_revenue(stored, "Europe"))
     assert "PushedFilters: [IsNotNull(region), EqualTo(region,Europe)]" in text
     text = plan(reports.top_products_in_year(stored, 2024))
