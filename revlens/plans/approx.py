@@ -53,7 +53,8 @@ def heavy_hitter_skus_approx(sales: DataFrame, min_share: float = 0.015,
     """
     k = int(1 / min_share) + 1
     top = sales.agg(
-        F.expr(f"approx_top_k(sku, {k}, {max_tracked})").alias("_top"),
+        F.expr(f"approx_top_k(sku, {k}, {max_tracked}) FILTER (WHERE sku IS NOT NULL)")
+         .alias("_top"),
         F.count(F.lit(1)).alias("_all"))
     items = top.select(F.explode("_top").alias("_hit"), "_all")
     return (items.select(F.col("_hit.item").alias("sku"),
