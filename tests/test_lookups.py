@@ -65,3 +65,25 @@ def test_country_spellings_match_after_trim_and_case(spark, sf001):
     probe = spark.createDataFrame([(" GERMANY ",), ("Atlantis",), (None,)], "country string")
     out = {r["country"]: r["country_name"] for r in attach_country(probe, cmap).collect()}
     assert out == {" GERMANY ": "Germany", "Atlantis": None, None: None}
+
+
+def test_feed_reader_refuses_a_renamed_column(spark, sf001, tmp_path):
+    from revlens.sources import read_table
+    from revlens.sources.schemas import PRODUCT_SALES
+    path = str(tmp_path / "renamed.parquet")
+    spark.read.parquet(sf001 + "/product_sales.parquet").limit(10) \
+        .withColumnRenamed("revenue_usd", "revenue").write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, PRODUCT_SALES)
+
+
+def test_feed_reader_refuses_a_retyped_column(spark, sf001, tmp_path):
+    from pyspark.sql import functions as F
+
+    from revlens.sources import read_table
+    from revlens.sources.schemas import PRODUCT_SALES
+    path = str(tmp_path / "retyped.parquet")
+    spark.read.parquet(sf001 + "/product_sales.parquet").limit(10) \
+        .withColumn("revenue_usd", F.col("revenue_usd").cast("string")).write.parquet(path)
+    with pytest.raises(SchemaMismatch):
+        read_table(spark, path, PRODUCT_SALES)
