@@ -127,3 +127,14 @@ def test_pareto_positions_and_head(sales):
     assert [r[2] for r in out] == list(range(1, len(out) + 1))
     assert out[0][0] == "Alpha Book" and out[0][5] is True
     assert out[-1][3] == sum(r[1] for r in out)
+
+
+def test_growth_by_another_key(sales):
+    out = insights.revenue_growth_yoy(sales, key="category")
+    assert out.columns == ["category", "year", "revenue", "prior_revenue", "growth"]
+    got = {(r[0], r[1]): (r[3], r[4]) for r in out.collect()}
+    # Audio: 2022 has 2.01, 2024 has 50.00; 2023 is missing, so no prior for 2024.
+    assert got[("Audio", 2024)] == (None, None)
+    # Laptop: 2024 totals 280.00 against nothing in 2023.
+    assert got[("Laptop", 2024)] == (None, None)
+    assert len(got) == sales.where("year IS NOT NULL").select("category", "year").distinct().count()
