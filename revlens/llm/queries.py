@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact_dedup, language_id, mixing, near_dedup, token_counts
+from revlens.llm import exact_dedup, language_id, mixing, near_dedup, page_text, personal_data, token_counts
 
 from revlens.llm.common import id_remainder
 
@@ -54,3 +54,17 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near duplicates of each document, by shingles of four words."""
     return near_dedup.near_duplicates(_table(spark, base_dir, "documents"), width=4)
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Personal data in each document: counts by kind, and all spans."""
+    found = personal_data.personal_data(_table(spark, base_dir, "documents"))
+    return found.select("doc_id", "n_email", "n_ip", "n_card", "n_phone",
+                        F.sha2(F.col("base_spans").cast("binary"), 256).alias("base_sha256"), "spans")
+
+
+def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of each web page."""
+    pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
+    return page_text.extract_main_text(pages).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
