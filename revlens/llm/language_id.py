@@ -180,7 +180,7 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text: str
             opens = np.ones(len(at), dtype=bool)
             opens[1:] = (state[1:] != state[:-1]) | (of[at][1:] != of[at][:-1])
             begin, end = at[opens], at[np.append(np.flatnonzero(opens)[1:], len(at)) - 1] if len(at) else at
-            chars = np.concatenate(([0], np.cumsum((np.frombuffer(words.data, np.uint8) & 0xC0) != 0x80)))
+            chars = words.characters()
             origin = chars[words.offsets[of[begin]]]
             spans = pa.StructArray.from_arrays(
                 [pa.array((chars[words.starts[begin]] - origin).astype(np.int32)),

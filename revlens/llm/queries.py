@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import exact_dedup, language_id, mixing, near_dedup, page_text, personal_data, token_counts
+from revlens.llm import decontamination, exact_dedup, language_id, language_model, mixing, near_dedup, page_text, personal_data, token_counts, toxicity
 
 from revlens.llm.common import id_remainder
 
@@ -68,3 +68,24 @@ def page_main_text(spark: SparkSession, base_dir: str) -> DataFrame:
     pages = _table(spark, base_dir, "pages").select("page_id", "url", "html")
     return page_text.extract_main_text(pages).select(
         "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity of each document, learned from three quarters of the labels."""
+    held_out = F.coalesce(id_remainder(F.col("doc_id"), 4) == 2, F.lit(False))
+    docs = _table(spark, base_dir, "documents").select("doc_id", "text")
+    labels = _table(spark, base_dir, "labels").select("doc_id", "toxic").filter(~held_out)
+    scored = toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"), "toxic_spans")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents that hold a passage of the benchmark, with the passage."""
+    return decontamination.find_leaks(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log-probability of each document under a model trained on nine tenths of them."""
+    held_out = id_remainder(F.col("doc_id"), 10) == 0
+    return language_model.score_texts(_table(spark, base_dir, "documents"), held_out)

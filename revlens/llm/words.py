@@ -16,6 +16,7 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = False
+_IS_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LANE_MASK = np.array([(1 << (8 * n)) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 _K1, _K2 = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9)
 _LONG_WORD = 4096
@@ -76,6 +77,22 @@ class Words:
         """64-bit hash of each word, the same for equal words in any batch."""
         return hash_spans(self.data, self.starts, self.ends)
 
+    def trim(self) -> None:
+        """Leave out ASCII signs around each word; a word of signs alone becomes empty."""
+        inner = np.flatnonzero(~_IS_SIGN[np.frombuffer(self.data, np.uint8)])
+        if not len(inner):
+            self.ends = self.starts
+            return
+        begin = inner[np.minimum(np.searchsorted(inner, self.starts), len(inner) - 1)]
+        end = inner[np.maximum(np.searchsorted(inner, self.ends) - 1, 0)] + 1
+        full = (begin >= self.starts) & (begin < end) & (end <= self.ends)
+        self.starts = np.where(full, begin, self.starts)
+        self.ends = np.where(full, end, self.starts)
+
+    def characters(self) -> np.ndarray:
+        """Characters before each byte position of ``data``."""
+        return np.concatenate(([0], np.cumsum((np.frombuffer(self.data, np.uint8) & 0xC0) != 0x80)))
+
     def word(self, i: int) -> str:
         return self.data[self.starts[i] : self.ends[i]].decode("utf-8", "replace")
 
