@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.common import added_vectors, saved, text_slices, vector_rows
+from revlens.llm.common import added_vectors, arrays_of, saved, text_slices, vector_rows
 from revlens.llm.gru import Network
 from revlens.llm.words import Words, mix
 
@@ -24,76 +24,82 @@ from revlens.llm.words import Words, mix
 VOCABULARY, EXCERPT, ROUNDS = 2048, 32, 2
 #: Text behind one part of the word counts, in bytes.
 PART_BYTES = 32 << 20
+#: Text whose words are dealt and scored together, in bytes.
+PIECE_BYTES = 8 << 20
 
 
 def _digest(hashes: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """A 64-bit digest of the words of each text, which tells apart rows with the same id."""
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + np.arange(len(hashes), dtype=np.uint64)
-                                                                   - np.repeat(first[:-1], np.diff(first)).astype(np.uint64)))))
-    return (sums[first[1:]] - sums[first[:-1]]).view(np.int64)
+    """A 64-bit digest of the words of each text."""
+    place = np.arange(len(hashes)) - np.repeat(first[:-1], np.diff(first))
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(hashes + place.astype(np.uint64)))))
+    return sums[first[1:]] - sums[first[:-1]]
+
+
+class Piece:
+    """The distinct words of a piece of text, in order of their part and hash.
+
+    ``which`` has each word's place in that order. ``key`` names the piece by its texts, so that
+    reading the same texts again gives the same key.
+    """
+
+    def __init__(self, words: Words, ids: pa.Array, parts: int):
+        self.hashes = words.hashes()
+        self.digests = _digest(self.hashes, words.first)
+        named = mix(ids.fill_null(-1).to_numpy(zero_copy_only=False).view(np.uint64)) + self.digests
+        self.key = int(np.add.reduce(mix(named + np.arange(len(named), dtype=np.uint64))).view(np.int64))
+        distinct, which = np.unique(self.hashes, return_inverse=True)
+        part = (mix(distinct) % np.uint64(parts)).astype(np.int64)
+        order = np.argsort(part, kind="stable")
+        place = np.empty(len(order), np.uint32)
+        place[order] = np.arange(len(order), dtype=np.uint32)
+        self.distinct, self.which = distinct[order], place[which]
+        self.edges = np.searchsorted(part[order], np.arange(parts + 1))
 
 
 def word_statistics(rows: DataFrame, parts: int) -> DataFrame:
-    """Counts of all words in training texts, joined to the texts that use them.
+    """Counts of all words in the training texts of ``rows`` (``id``, ``text``, ``train``).
 
-    ``rows`` has ``id``, ``text`` and ``train``. Words are dealt to ``parts`` by hash. The words of
-    a piece of text travel as arrays, a few rows per piece and part. Returns rows of three kinds:
-    "text" with the sum of log10(count + 0.1) and the known words of a text in one part, "word" with
-    the most frequent words, and "total" with all and distinct words.
+    Words are dealt to ``parts`` by hash. The distinct words of a piece of text travel as one array
+    per part, and their counts travel back as another. Returns rows of three kinds: "piece" with
+    the counts for one piece (``key``) and part, "word" with the most frequent words, and
+    "total" with all and distinct words.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", PIECE_BYTES):
             words = Words(batch["text"], lower=True)
-            hashes = words.hashes()
-            digest, doc = _digest(hashes, words.first), np.repeat(np.arange(batch.num_rows), words.counts())
-            distinct, which = np.unique(hashes, return_inverse=True)
-            train = batch["train"].to_numpy(zero_copy_only=False).astype(bool)
-            seen = np.bincount(which[train[doc]], minlength=len(distinct)).astype(np.uint32)
-            of = (mix(distinct) % np.uint64(parts)).astype(np.int64)
-            order = np.argsort(of, kind="stable")
-            place = np.empty(len(order), np.uint32)
-            edges = np.searchsorted(of[order], np.arange(parts + 1))
-            place[order] = np.arange(len(order)) - np.repeat(edges[:-1], np.diff(edges))
-            token_order = np.argsort(of[which].astype(np.uint16 if parts < 65536 else np.int64), kind="stable")
-            token_edges = np.concatenate(([0], np.cumsum(np.bincount(of[which], minlength=parts))))
-            for part in np.flatnonzero(np.diff(edges)).tolist():
-                own, tokens = order[edges[part]:edges[part + 1]], token_order[token_edges[part]:token_edges[part + 1]]
-                sizes = np.bincount(doc[tokens], minlength=batch.num_rows)
-                has = np.flatnonzero(sizes)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int64()), pa.array([batch["id"].take(pa.array(has)).to_pylist()], pa.list_(pa.int64())),
-                     *[pa.array([x.tobytes()], pa.binary()) for x in (
-                         digest[has], sizes[has].astype(np.uint32), place[which[tokens]], distinct[own], seen[own])]],
-                    ["part", "ids", "digests", "sizes", "tokens", "words", "seen"])
+            piece = Piece(words, batch["id"], parts)
+            train = np.repeat(batch["train"].to_numpy(zero_copy_only=False).astype(bool), words.counts())
+            seen = np.bincount(piece.which[train], minlength=len(piece.distinct)).astype(np.uint32)
+            own = [(k, slice(piece.edges[k], piece.edges[k + 1])) for k in np.flatnonzero(np.diff(piece.edges)).tolist()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for k, _ in own], pa.int64()), pa.array([piece.key] * len(own), pa.int64()),
+                 pa.array([piece.distinct[x].tobytes() for _, x in own], pa.binary()),
+                 pa.array([seen[x].tobytes() for _, x in own], pa.binary())], ["part", "key", "words", "seen"])
 
     top = 8 * VOCABULARY // parts + 32
 
     def count(table: pa.Table) -> pa.Table:
-        columns = {n: [np.frombuffer(v, k) for v in table[n].to_pylist()] for n, k in (
-            ("digests", np.int64), ("sizes", np.uint32), ("tokens", np.uint32), ("words", np.uint64), ("seen", np.uint32))}
-        words, which = np.unique(np.concatenate(columns["words"]), return_inverse=True)
-        counts = np.bincount(which, np.concatenate(columns["seen"]), len(words))
-        logs, begin, out = np.log10(counts + 0.1), 0, []
-        for i, ids in enumerate(table["ids"].to_pylist()):
-            own = which[begin:begin + len(columns["words"][i])][columns["tokens"][i]]
-            begin += len(columns["words"][i])
-            edges = np.concatenate(([0], np.cumsum(columns["sizes"][i][:-1], dtype=np.int64)))
-            out.append(pa.table({"kind": pa.array(["text"] * len(ids)), "id": pa.array(ids, pa.int64()),
-                                 "digest": columns["digests"][i], "value": np.add.reduceat(logs[own], edges),
-                                 "known": np.add.reduceat(counts[own] > 0, edges, dtype=np.int64)}))
+        words = [np.frombuffer(v, np.uint64) for v in table["words"].to_pylist()]
+        seen = np.concatenate([np.frombuffer(v, np.uint32) for v in table["seen"].to_pylist()])
+        distinct, which = np.unique(np.concatenate(words), return_inverse=True)
+        counts = np.bincount(which, seen, len(distinct)).astype(np.int64)
+        edges = np.cumsum([0, *map(len, words)])
         often = np.argsort(-counts, kind="stable")[:top]
         often = often[counts[often] > 0]
-        out.append(pa.table({"kind": pa.array(["word"] * len(often), pa.string()), "id": words[often].view(np.int64),
-                             "digest": np.zeros(len(often), np.int64), "value": counts[often],
-                             "known": np.zeros(len(often), np.int64)}))
-        out.append(pa.table({"kind": ["total"], "id": [0], "digest": [0], "value": [float(counts.sum())],
-                             "known": [int((counts > 0).sum())]}))
-        return pa.concat_tables(out)
+        back = [counts[which[edges[i]:edges[i + 1]]].tobytes() for i in range(len(words))]
+        size = len(words), len(often)
+        return pa.table({
+            "kind": ["piece"] * size[0] + ["word"] * size[1] + ["total"],
+            "key": pa.array(table["key"].to_pylist() + distinct[often].view(np.int64).tolist() + [0], pa.int64()),
+            "part": pa.array(table["part"].to_pylist() + [0] * (size[1] + 1), pa.int64()),
+            "value": pa.array([0] * size[0] + counts[often].tolist() + [int(counts.sum())], pa.int64()),
+            "known": pa.array([0] * (size[0] + size[1]) + [int((counts > 0).sum())], pa.int64()),
+            "counts": pa.array(back + [None] * (size[1] + 1), pa.binary())})
 
-    dealt = rows.mapInArrow(deal, "part bigint, ids array<bigint>, digests binary, sizes binary, "
-                                  "tokens binary, words binary, seen binary")
-    return dealt.groupBy("part").applyInArrow(count, "kind string, id bigint, digest bigint, value double, known bigint")
+    dealt = rows.mapInArrow(deal, "part bigint, key bigint, words binary, seen binary")
+    return dealt.groupBy("part").applyInArrow(
+        count, "kind string, key bigint, part bigint, value bigint, known bigint, counts binary")
 
 
 def _tokens(words: Words, vocabulary: np.ndarray, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,7 +129,7 @@ def train_network(rows: DataFrame, vocabulary: np.ndarray, rank: np.ndarray, cou
                 words = Words(batch["text"], lower=True)
                 tokens, first, hashes = _tokens(words, vocabulary, rank)
                 length = np.diff(first)
-                chance = _digest(hashes, words.first).view(np.uint64) >> np.uint64(8 + turn)
+                chance = _digest(hashes, words.first) >> np.uint64(8 + turn)
                 begin = (chance % np.maximum(length - EXCERPT // 2, 1).astype(np.uint64)).astype(np.int64)
                 at = begin[:, None] + np.arange(-1, EXCERPT)
                 texts = tokens[np.clip(first[:-1, None] + at, 0, max(len(tokens) - 1, 0))]
@@ -148,16 +154,18 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
     Learns from the rows where ``held_out`` is not true. A text is its lower-case (A-Z) words and one
     end token; null counts as empty. Returns one row per input row: the id column (a long),
     ``held_out``, ``n_tokens``, ``n_known`` (tokens that occur in training texts), ``train_tokens``,
-    ``base_score`` (each token by its smoothed count) and ``score`` (the network's).
+    ``base_score`` (each token by its smoothed count) and ``score`` (the network's). ``docs`` is read several times
+    and must come in the same order each time, as files do; save the result of a shuffle first.
     """
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"),
                        (~F.coalesce(held_out, F.lit(False))).alias("train"))
     size, ends = rows.agg(F.sum(F.octet_length("text")), F.count_if("train")).first()
-    found = saved(word_statistics(rows, max(1, -(-(size or 0) // PART_BYTES))))
+    parts = max(1, -(-(size or 0) // PART_BYTES))
+    found = saved(word_statistics(rows, parts))
     all_words, distinct = found.filter("kind = 'total'").agg(F.sum("value"), F.sum("known")).first()
     train_tokens, kinds = int(all_words or 0) + ends, int(distinct or 0) + (ends > 0)
-    often = found.filter("kind = 'word'").orderBy(F.desc("value"), "id").limit(VOCABULARY).select("id", "value").collect()
-    hashes = np.array([r["id"] for r in often], np.int64).view(np.uint64)
+    often = found.filter("kind = 'word'").orderBy(F.desc("value"), "key").limit(VOCABULARY).select("key", "value").collect()
+    hashes = np.array([r["key"] for r in often], np.int64).view(np.uint64)
     counts = np.array([r["value"] for r in often])
     rank = np.argsort(hashes)
     vocabulary, other = hashes[rank], train_tokens - ends - counts.sum()
@@ -169,29 +177,44 @@ def score_texts(docs: DataFrame, held_out: Column, doc_id: str = "doc_id", text:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         network = Network(sizes, shared.value)
-        for batch in text_slices(batches, "text", 12 << 20):
+        for batch in text_slices(batches, "text", PIECE_BYTES):
             words = Words(batch["text"], lower=True)
-            tokens, first, hashes = _tokens(words, vocabulary, rank)
+            piece = Piece(words, batch["id"], parts)
+            tokens, first, _ = _tokens(words, vocabulary, rank)
             by_network = network.score(tokens, first).astype(np.float64) / np.log(10)
             by_network[tokens == len(vocabulary)] -= other_share
+            by_network -= logs[tokens]
+            texts = pa.StructArray.from_arrays(
+                [batch["id"], batch["train"], pa.array(words.counts()), pa.array(np.add.reduceat(by_network, first[:-1]))],
+                ["id", "train", "words", "network"])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], pa.array(_digest(hashes, words.first)), batch["train"], pa.array(np.diff(first)),
-                 pa.array(np.add.reduceat(by_network, first[:-1])), pa.array(np.add.reduceat(logs[tokens], first[:-1]))],
-                ["id", "digest", "train", "n_tokens", "network", "counted"])
-
-    scored = rows.mapInArrow(score, "id bigint, digest bigint, train boolean, n_tokens bigint, network double, counted double")
-    # Rows that repeat id and text are added up together, then dealt out again.
-    sums = (scored.withColumns({"value": F.lit(0.0), "known": F.lit(0).cast("bigint"), "copies": F.lit(1)})
-            .unionByName(found.filter("kind = 'text'").select("id", "digest", "value", "known"), allowMissingColumns=True)
-            .groupBy("id", "digest").agg(F.max("train").alias("train"), F.sum("copies").alias("copies"),
-                                         F.max("n_tokens").alias("n_tokens"), F.avg("network").alias("network"),
-                                         F.avg("counted").alias("counted"), F.sum("value").alias("value"),
-                                         F.sum("known").alias("known")))
-    value, known = F.col("value") / F.col("copies"), F.col("known") / F.col("copies")
-    end = float(np.log10(ends + 0.1))
-    norm = float(np.log10(train_tokens + 0.1 * (kinds + 1)))
-    return (sums.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
-            .select(F.col("id").alias(doc_id), (~F.col("train")).alias("held_out"), "n_tokens",
-                    (known + int(ends > 0)).cast("long").alias("n_known"), F.lit(train_tokens).cast("long").alias("train_tokens"),
-                    (value + end - F.col("n_tokens") * norm).alias("base_score"),
-                    (F.col("network") + value + end - F.col("counted")).alias("score")))
+                [pa.array([piece.key]), arrays_of(texts, np.array([0, len(texts)])),
+                 pa.array([piece.which.tobytes()], pa.binary())], ["key", "texts", "which"])
+
+    end, norm = np.log10(ends + 0.1), np.log10(train_tokens + 0.1 * (kinds + 1))
+
+    def combine(scored: pa.Table, counted: pa.Table) -> pa.Table:
+        by_part = dict(zip(counted["part"].to_pylist(), counted["counts"].to_pylist(), strict=True))
+        counts = np.frombuffer(b"".join(by_part[k] for k in sorted(by_part)), np.int64)
+        out = []
+        for texts, which in zip(scored["texts"].to_pylist(), scored["which"].to_pylist(), strict=True):
+            own = counts[np.frombuffer(which, np.uint32)]
+            first = np.cumsum([0] + [t["words"] for t in texts])
+            sums = np.concatenate(([0], np.cumsum(np.log10(own + 0.1))))
+            known = np.concatenate(([0], np.cumsum(own > 0)))
+            value = sums[first[1:]] - sums[first[:-1]] + end
+            size = np.diff(first) + 1
+            out.append(pa.table({
+                doc_id: pa.array([t["id"] for t in texts], pa.int64()), "held_out": [not t["train"] for t in texts],
+                "n_tokens": size, "n_known": known[first[1:]] - known[first[:-1]] + int(ends > 0),
+                "train_tokens": np.full(len(texts), train_tokens), "base_score": value - size * norm,
+                "score": value + np.array([t["network"] for t in texts])}))
+        return pa.concat_tables(out or [empty])
+
+    texts = "array<struct<id:bigint,train:boolean,words:bigint,network:double>>"
+    scored = rows.mapInArrow(score, f"key bigint, texts {texts}, which binary")
+    schema = (f"`{doc_id}` bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
+              "base_score double, score double")
+    empty = docs.sparkSession.createDataFrame([], schema).toArrow()
+    counted = found.filter("kind = 'piece'").select("key", "part", "counts")
+    return scored.groupBy("key").cogroup(counted.groupBy("key")).applyInArrow(combine, schema)
