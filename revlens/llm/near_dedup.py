@@ -99,29 +99,28 @@ def text_sketches(docs: DataFrame, doc_id: str, text: str, width: int) -> DataFr
         sketch, "id bigint, n_shingles bigint, set binary, bands array<bigint>, sketch binary")
 
 
-def _search(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple[int, int]]:
-    """Links that connect whatever ``near(row, others)`` connects among ``size`` rows."""
-    left, reached, links = np.arange(size), [], []
+def _search(size: int, near: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """Components of ``size`` rows by whatever ``near(row, others)`` connects: a label per row."""
+    left, reached, labels = np.arange(size), [], np.arange(size)
     while len(left):
         if reached:
             row = reached.pop()
         else:
             row, left = int(left[0]), left[1:]
         hit = near(row, left)
-        found = left[hit].tolist()
-        links += [(row, other) for other in found]
-        reached += found
+        labels[left[hit]] = labels[row]
+        reached += left[hit].tolist()
         left = left[~hit]
-    return links
+    return labels
 
 
-def sketch_links(sketches: list[bytes], similarity: float) -> list[tuple[int, int]]:
+def sketch_links(sketches: list[bytes], similarity: float) -> np.ndarray:
     """Connect the rows whose odd sketches allow the similarity."""
     bits, limit = np.frombuffer(b"".join(sketches), np.uint64).reshape(len(sketches), -1), sketch_limit(similarity)
     return _search(len(bits), lambda row, others: np.bitwise_count(bits[others] ^ bits[row]).sum(1) <= limit)
 
 
-def set_links(sets: list[bytes], similarity: float) -> list[tuple[int, int]]:
+def set_links(sets: list[bytes], similarity: float) -> np.ndarray:
     """Connect the rows whose sets of 64-bit shingles have at least the similarity (in whole percent)."""
     percent = round(100 * similarity)
     size = np.array([len(s) // 8 for s in sets])
@@ -147,31 +146,33 @@ def set_links(sets: list[bytes], similarity: float) -> list[tuple[int, int]]:
 
 
 def _links_of_groups(members: DataFrame, links: Callable, similarity: float, bytes_per_row: int) -> DataFrame:
-    """Links (``a``, ``b``) within each ``group``; one call of Python takes many small groups."""
+    """Each id (``a``) and the smallest id linked to it within the ``group`` (``b``); one call takes many groups."""
     parts = max(1, members.count() * bytes_per_row // (16 << 20))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("group").combine_chunks()
         groups, ids = table["group"].to_numpy(), table["id"].to_numpy()
         ends = np.append(np.flatnonzero(groups[1:] != groups[:-1]) + 1, len(groups))
-        found, begin = [], 0
+        lowest, begin = ids.copy(), 0
         for end in ends.tolist():
             if end - begin > 1:
-                rows = table["data"].slice(begin, end - begin).to_pylist()
-                found += [(begin + a, begin + b) for a, b in links(rows, similarity)]
+                labels = links(table["data"].slice(begin, end - begin).to_pylist(), similarity)
+                low = np.full(end - begin, np.iinfo(np.int64).max)
+                np.minimum.at(low, labels, ids[begin:end])
+                lowest[begin:end] = low[labels]
             begin = end
-        pairs = np.array(found, dtype=np.int64).reshape(-1, 2)
-        return pa.table({"a": ids[pairs[:, 0]], "b": ids[pairs[:, 1]]})
+        return pa.table({"a": ids, "b": lowest})
 
     return (members.select("group", "id", "data", F.pmod("group", F.lit(parts)).alias("part"))
             .groupBy("part").applyInArrow(search, "a bigint, b bigint"))
 
 
 def linked(members: DataFrame, links: Callable, similarity: float, bytes_per_row: int,
-           group_rows: int = GROUP_ROWS) -> DataFrame:
+           group_rows: int = GROUP_ROWS, disjoint: bool = False) -> DataFrame:
     """Components of all links within groups: ``node`` and ``component``.
 
-    ``members`` has ``group`` (a hash), ``id`` and ``data``. A group of more than
+    ``members`` has ``group`` (a hash), ``id`` and ``data``. With ``disjoint`` groups, where no id is in
+    two, the components within groups are the result. A group of more than
     ``group_rows`` is dealt to parts that share a few members, which joins most of
     it into one component. Then the members outside that component, and only they, are
     compared with every part, so no link between parts is lost.
@@ -180,6 +181,9 @@ def linked(members: DataFrame, links: Callable, similarity: float, bytes_per_row
     large = saved(sizes.filter(F.col("count") > group_rows)
                   .withColumn("parts", F.ceil(F.col("count") / group_rows).cast("int")))
     small = members.join(sizes.filter(F.col("count") <= group_rows).select("group"), "group", "left_semi")
+    if large.isEmpty() and disjoint:
+        found = _links_of_groups(saved(small), links, similarity, bytes_per_row)
+        return found.select(F.col("a").alias("node"), F.col("b").alias("component"))
     if large.isEmpty():
         return connected_components(_links_of_groups(saved(small), links, similarity, bytes_per_row))
 
@@ -241,7 +245,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whole = saved(sources.join(sent_if_small(families), F.col("_id") == F.col("node"))
                   .select(F.xxhash64("component").alias("group"), F.col("node").alias("id"), text)
                   .mapInArrow(sets, "group bigint, id bigint, data binary"))
-    joined = linked(whole, set_links, similarity, 8192, group_rows)
+    joined = linked(whole, set_links, similarity, 8192, group_rows, disjoint=True)
 
     known = alike.join(joined, "node", "left").select("set", "n_shingles", F.coalesce("component", "node").alias("_low"))
     found = rows.select("id", "n_shingles", "set").join(known, ["set", "n_shingles"], "left")
