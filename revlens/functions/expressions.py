@@ -141,3 +141,9 @@ def month_index(column: str | Column) -> Column:
 def quarter_label(column: str | Column = "sale_date") -> Column:
     """'Q1'..'Q4' for the calendar quarter of a date."""
     return F.concat(F.lit("Q"), F.quarter(col(column)).cast("string"))
+
+
+def name_like(column: Column | str, pattern: str, ignore_case: bool = False) -> Column:
+    """True where the name fits a wildcard ``pattern``: ``%`` for any characters, ``_`` for one."""
+    value = F.col(column) if isinstance(column, str) else column
+    return value.ilike(pattern) if ignore_case else value.like(pattern)

@@ -400,7 +400,7 @@ def apply_sale_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
     target = fresh_dir(spark, "corrected-sales")
     loading.write_keyed_table(latest_sales(spark, base_dir), target)
     loading.upsert_adjustments(spark, load_table(spark, base_dir, "sale_adjustments"), target)
-    return spark.read.parquet(target + "/data").select(
+    return loading.read_keyed(spark, target).select(
         "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id")
 
 
@@ -514,3 +514,14 @@ def top_products_by_units_per_canonical_country(spark: SparkSession, base_dir: s
     """Top three products per canonical country by units sold."""
     return catalog.top_products_by_units_per_canonical_country(
         latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"), n=3)
+
+
+def customer_repeat_rate_by_country(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of identified customers with more than one order, per canonical country and year."""
+    return catalog.customer_repeat_rate_by_country(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"))
+
+
+def store_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly revenue of each store and its share of its country's."""
+    return catalog.store_share_trend(latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"))

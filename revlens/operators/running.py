@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens.session import shared_dir
+
 
 def global_running_total(df: DataFrame, order: Sequence[Column], value: str,
                          partitions: int | None = None) -> DataFrame:
@@ -23,7 +25,9 @@ def global_running_total(df: DataFrame, order: Sequence[Column], value: str,
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id())
+    shared_dir(spark)
+    # Saved, so that both passes below see each row in the same range.
+    ranged = df.repartitionByRange(n, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
 
     inside = Window.partitionBy("_range").orderBy(*order)
     local = (ranged

@@ -4,7 +4,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import MONEY_TOTAL, REVENUE, money, ratio, total
@@ -132,3 +132,38 @@ __all__ = ["enriched_sales_view", "revenue_by_family_year", "revenue_by_category
            "new_product_ramp", "top_products_per_canonical_country",
            "top_products_by_units_per_canonical_country", "sku_price_realisation",
            "ENRICHED_COLUMNS", "REVENUE"]
+
+
+def customer_repeat_rate_by_country(sales: DataFrame, country_map: DataFrame) -> DataFrame:
+    """Customers with more than one order as a share of all identified ones, per canonical country and year.
+
+    Several lines of one order count once. Anonymous sales are left out; a country that matches no
+    spelling and a missing year are groups of their own.
+    """
+    known = attach_country(sales.where("customer_ref IS NOT NULL"), country_map,
+                           name_as="country_name", region_as="_region")
+    # The least and the greatest order differ exactly when there is more than one.
+    customers = (known.groupBy("country_name", "year", "customer_ref")
+                 .agg((F.min("order_ref") != F.max("order_ref")).alias("_again")))
+    return (customers.groupBy("country_name", "year")
+            .agg(F.count(F.lit(1)).alias("customers"), F.count_if("_again").alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+
+
+def store_share_trend(sales: DataFrame, country_map: DataFrame) -> DataFrame:
+    """Each store's monthly revenue, its share of its country's revenue, and the share of the month before.
+
+    Sales without a date are left out. ``share`` is NULL when either revenue is, or the country's is zero;
+    ``prior_share`` is NULL when the store sold nothing in the month before.
+    """
+    dated = attach_country(sales.where("sale_date IS NOT NULL"), country_map,
+                           name_as="country_name", region_as="_region")
+    stores = (dated.groupBy("country_name", "store_code", F.trunc("sale_date", "month").alias("month"))
+              .agg(F.sum("revenue_usd").cast("decimal(38,2)").alias("revenue")))
+    country = F.sum("revenue").over(Window.partitionBy("country_name", "month")).cast("decimal(38,2)")
+    share = F.col("revenue").cast("double") / F.nullif(F.col("country_revenue"), F.lit(0)).cast("double")
+    by_month = Window.partitionBy("country_name", "store_code").orderBy("month")
+    follows = F.lag("month").over(by_month) == F.add_months("month", -1)
+    return (stores.withColumn("country_revenue", country).withColumn("share", share)
+            .withColumn("prior_share", F.when(follows, F.lag("share").over(by_month)))
+            .select("country_name", "store_code", "month", "revenue", "country_revenue", "share", "prior_share"))

@@ -164,9 +164,12 @@ def distinct_customers_by_country(sales: DataFrame) -> DataFrame:
 
 def revenue_rollup_region_country_year(sales: DataFrame) -> DataFrame:
     """Totals at four drill levels: detail, country, region and grand total."""
-    out = (sales.rollup("region", "country", "year")
-           .agg(total().alias("revenue"), F.count(F.lit(1)).alias("n_sales"),
-                F.grouping_id().alias("_gid")))
+    detail = sales.groupBy("region", "country", "year").agg(total().alias("_sum"), F.count(F.lit(1)).alias("_n"))
+    sums = [F.sum("_sum").cast("decimal(38,2)").alias("revenue"),
+            F.coalesce(F.sum("_n"), F.lit(0)).alias("n_sales")]
+    levels = detail.rollup("region", "country", "year").agg(*sums, F.grouping_id().alias("_gid"))
+    # The grand total comes from a plain aggregate, which has a row for empty input too.
+    out = levels.where("_gid < 7").unionByName(detail.agg(*sums, F.lit(7).alias("_gid")), allowMissingColumns=True)
     level = (F.when(F.col("_gid") == 0, "detail").when(F.col("_gid") == 1, "country")
               .when(F.col("_gid") == 3, "region").otherwise("total"))
     return out.select(level.alias("level"), "region", "country", "year", "revenue", "n_sales")

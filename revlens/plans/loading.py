@@ -23,6 +23,7 @@ from revlens.functions import quarter_label
 from revlens.session import shared_dir
 from revlens.operators.dedup import latest_versions, pick_version
 from revlens.sources.lookups import attach_country
+from revlens.sources.ranged_table import path_exists, read_ranges, replace_ranges
 from revlens.sources.schemas import PRODUCT_SALES
 
 SALES_COLUMNS = [f.name for f in PRODUCT_SALES.fields]
@@ -101,7 +102,8 @@ def write_curated(rows: DataFrame, target_dir: str) -> dict[str, str]:
     """
     status = F.when(F.size("reasons") == 0, F.lit("curated")).otherwise(F.lit("quarantine"))
     (rows.withColumn("status", status)
-         .write.mode("overwrite").partitionBy("status", "year").parquet(target_dir))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static")
+         .partitionBy("status", "year").parquet(target_dir))
     return {"sales": os.path.join(target_dir, "status=curated"),
             "quarantine": os.path.join(target_dir, "status=quarantine")}
 
@@ -113,7 +115,8 @@ def write_latest_sales(feed: DataFrame, path: str) -> None:
     versions from the raw feed for every report; on it, region filters reach
     the Parquet scan and year filters prune partitions.
     """
-    latest_versions(feed).write.mode("overwrite").partitionBy("year").parquet(path)
+    (latest_versions(feed).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("year").parquet(path))
 
 
 def read_curated(spark: SparkSession, sales_path: str) -> DataFrame:
@@ -124,44 +127,21 @@ def read_curated(spark: SparkSession, sales_path: str) -> DataFrame:
 def rebuild_year(good: DataFrame, sales_path: str, year: int) -> DataFrame:
     """Replace the ``year`` partition of the curated table with freshly curated rows.
 
-    Dynamic partition overwrite replaces only the partitions present in the
-    written rows, i.e. only ``year``; the other years keep their files.
-    Should the year have no valid rows any more, its partition is replaced by
-    an empty one rather than left as it was. Running it again writes the same
-    partition again.
+    Only the folder of that year is overwritten, also when the year has no valid
+    rows any more. Running it again writes the same partition again.
     """
     rows = good.where(F.col("year") == F.lit(year))
-    if rows.limit(1).count() == 0:
-        # Nothing to write means dynamic overwrite would replace nothing.
-        (rows.drop("year").coalesce(1).write.mode("overwrite")
-             .parquet(os.path.join(sales_path, f"year={year}")))
-        return rows
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("year").parquet(sales_path))
+    rows.drop("year").write.mode("overwrite").parquet(os.path.join(sales_path, f"year={year}"))
     return rows
 
 
 # --- batch-at-a-time loading ------------------------------------------------
 
-#: Width of the ``sale_id`` ranges the merged table is partitioned by. Sale
-#: numbers grow over time, so a delivery mostly touches the newest ranges and
-#: a merge rewrites only those.
+#: Width of the ``sale_id`` ranges the merged table is partitioned by.
 DEFAULT_RANGE_WIDTH = 1_000_000
-
-
-def _loaded_batches(spark: SparkSession, log_path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(log_path)
-    except Exception:  # no log yet: nothing loaded
-        return None
-
-
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
-        return False
+#: Deliveries merged per commit. Sale ids do not follow delivery time, so nearly every merge
+#: rewrites most ranges; merging a backlog in long runs keeps the work close to its size.
+BATCHES_PER_COMMIT = 500
 
 
 def pending_batches(spark: SparkSession, batches: DataFrame, target_dir: str) -> list[int]:
@@ -170,9 +150,9 @@ def pending_batches(spark: SparkSession, batches: DataFrame, target_dir: str) ->
     Only the ids of pending deliveries reach the driver, one small row each.
     """
     todo = batches.select("batch_id", "delivered_at")
-    loaded = _loaded_batches(spark, os.path.join(target_dir, "_loaded"))
-    if loaded is not None:
-        todo = todo.join(loaded.select("batch_id"), "batch_id", "left_anti")
+    log = os.path.join(target_dir, "_loaded")
+    if path_exists(spark, log):
+        todo = todo.join(spark.read.parquet(log).select("batch_id"), "batch_id", "left_anti")
     return [r["batch_id"] for r in todo.orderBy("delivered_at", "batch_id").collect()]
 
 
@@ -183,11 +163,10 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int],
     Rows replace stored rows with the same ``sale_id``; exact copies inside a
     delivery count once. For a run of deliveries (given in load order) the
     row of the latest delivery wins, exactly as if they were merged one by
-    one. Only the ``sale_id`` ranges the rows touch are read and rewritten
-    (dynamic partition overwrite). Returns the number of ranges rewritten.
+    one. Only the ``sale_id`` ranges the rows touch are read and rewritten, and
+    readers see all of the merge or none. Returns the number of ranges rewritten.
     """
     run = [batch_id] if isinstance(batch_id, int) else list(batch_id)
-    data_path = os.path.join(target_dir, "data")
     rows = feed.where(F.col("batch_id").isin(run))
     if len(run) == 1:
         rows = rows.dropDuplicates(["sale_id"])
@@ -205,20 +184,13 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int],
     # the delivery's rows alone that is cheap, and the merge below then reads
     # them back instead of re-running the feed scan.
     incoming = incoming.checkpoint()
-    ranges = [r["sale_range"] for r in incoming.select("sale_range").distinct().collect()]
-    if not ranges:
-        return 0
-    if _table_exists(spark, data_path):
-        stored = spark.read.parquet(data_path).where(F.col("sale_range").isin(ranges))
-        kept = stored.join(incoming.select("sale_id"), "sale_id", "left_anti")
-        merged = kept.unionByName(incoming)
-    else:
-        merged = incoming
-    # Cut the lineage to the stored files before overwriting them.
-    merged = merged.checkpoint()
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("sale_range").parquet(data_path))
-    return len(ranges)
+    ranges = incoming.select("sale_range").distinct()
+    stored = read_ranges(spark, target_dir, ranges)
+    merged = incoming
+    if stored is not None:
+        merged = stored.join(incoming.select("sale_id"), "sale_id", "left_anti").unionByName(incoming)
+    replace_ranges(merged, target_dir, ranges)
+    return ranges.count()
 
 
 def record_batches(spark: SparkSession, target_dir: str, batch_ids: list[int]) -> None:
@@ -230,23 +202,19 @@ def record_batches(spark: SparkSession, target_dir: str, batch_ids: list[int]) -
 
 
 def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, target_dir: str,
-                 max_batches: int | None = None,
                  range_width: int = DEFAULT_RANGE_WIDTH,
-                 batches_per_commit: int = 1) -> int:
+                 batches_per_commit: int = BATCHES_PER_COMMIT) -> int:
     """Merge every unrecorded delivery of ``batches`` in load order.
 
     Deliveries are recorded only after their merge has committed; on start the
     recorded ones are skipped. If a run stops between a merge and its record,
     the next run merges those deliveries again, which leaves the table as it
     was. ``batches_per_commit`` merges that many consecutive deliveries per
-    commit (same final table, fewer jobs for a long backlog).
-    ``max_batches`` stops early (used to exercise a restart). Returns the
+    commit (same final table, fewer jobs for a long backlog). Returns the
     number of deliveries loaded in this run.
     """
     shared_dir(spark)
     pending = pending_batches(spark, batches, target_dir)
-    if max_batches is not None:
-        pending = pending[:max_batches]
     step = max(1, int(batches_per_commit))
     for start in range(0, len(pending), step):
         run = pending[start:start + step]
@@ -259,12 +227,12 @@ def write_keyed_table(rows: DataFrame, target_dir: str,
                       range_width: int = DEFAULT_RANGE_WIDTH) -> None:
     """Write one row per ``sale_id`` as a table partitioned by ``sale_id`` range,
     ready for :func:`upsert_adjustments`: ``original_revenue_usd`` records the
-    delivered revenue and ``adjustment_id`` the correction applied (none yet)."""
-    (rows.withColumn("original_revenue_usd", F.col("revenue_usd"))
-         .withColumn("adjustment_id", F.lit(None).cast("bigint"))
-         .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long"))
-         .write.mode("overwrite").partitionBy("sale_range")
-         .parquet(os.path.join(target_dir, "data")))
+    delivered revenue, ``adjustment_id`` and ``adjusted_at`` the correction applied (none yet)."""
+    replace_ranges(
+        rows.withColumn("original_revenue_usd", F.col("revenue_usd"))
+        .withColumn("adjustment_id", F.lit(None).cast("bigint"))
+        .withColumn("adjusted_at", F.lit(None).cast("timestamp"))
+        .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")), target_dir)
 
 
 def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir: str,
@@ -275,44 +243,47 @@ def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir:
     deleted; other corrected sales get ``revenue_usd`` set to the correction's
     value and ``adjustment_id`` to its id; ``original_revenue_usd`` keeps the
     delivered value. Corrections for sales the table does not hold are
-    ignored. Only the ``sale_id`` ranges with corrections are rewritten.
-    Running it again with the same corrections leaves the table unchanged,
-    because the winner is chosen from the corrections alone.
+    ignored, and so is one older than the correction a sale already has. Only the
+    ``sale_id`` ranges with corrections are rewritten. Running it again with the
+    same corrections leaves the table unchanged.
     Returns the number of ranges rewritten.
     """
-    data_path = os.path.join(target_dir, "data")
+    shared_dir(spark)
     winners = (pick_version(adjustments, "sale_id", ("adjusted_at", "adjustment_id"))
-               .select(F.col("sale_id").alias("_adj_sale"),
-                       F.col("adjustment_id").alias("_adj_id"), "kind", "new_revenue_usd",
-                       F.floor(F.col("sale_id") / range_width).cast("long").alias("_adj_range")))
-    winners = winners.checkpoint()
-    ranges = [r["_adj_range"] for r in winners.select("_adj_range").distinct().collect()]
-    if not ranges or not _table_exists(spark, data_path):
+               .select(F.col("sale_id").alias("_sale"), F.col("adjustment_id").alias("_id"),
+                       F.col("adjusted_at").alias("_at"), "kind", "new_revenue_usd",
+                       F.floor(F.col("sale_id") / range_width).cast("long").alias("sale_range"))).checkpoint()
+    ranges = winners.select("sale_range").distinct()
+    stored = read_ranges(spark, target_dir, ranges)
+    if stored is None:
         return 0
-    stored = spark.read.parquet(data_path).where(F.col("sale_range").isin(ranges))
-    joined = stored.join(winners.drop("_adj_range"), F.col("sale_id") == F.col("_adj_sale"),
-                         "left")
-    corrected = F.col("_adj_id").isNotNull()
-    updated = (joined.where(~corrected | (F.col("kind") != "void"))
-               .withColumn("revenue_usd",
-                           F.when(corrected, F.col("new_revenue_usd"))
-                            .otherwise(F.col("revenue_usd")))
-               .withColumn("adjustment_id",
-                           F.when(corrected, F.col("_adj_id")).otherwise(F.col("adjustment_id")))
-               .drop("_adj_sale", "_adj_id", "kind", "new_revenue_usd"))
-    # Cut the lineage to the stored files before overwriting them.
-    updated = updated.checkpoint()
-    (updated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("sale_range").parquet(data_path))
-    return len(ranges)
+    joined = stored.join(winners.drop("sale_range"), F.col("sale_id") == F.col("_sale"), "left")
+    newer = F.col("adjusted_at").isNull() | (
+        F.struct("_at", "_id") > F.struct("adjusted_at", "adjustment_id"))
+    corrected = F.col("_id").isNotNull() & newer
+    updated = (joined.withColumn("_corrected", corrected)
+               .where(~F.col("_corrected") | (F.col("kind") != "void"))
+               .withColumns({name: F.when(F.col("_corrected"), F.col(value)).otherwise(F.col(name))
+                             for name, value in (("revenue_usd", "new_revenue_usd"), ("adjustment_id", "_id"),
+                                                 ("adjusted_at", "_at"))})
+               .drop("_sale", "_id", "_at", "kind", "new_revenue_usd", "_corrected"))
+    replace_ranges(updated, target_dir, ranges)
+    return ranges.count()
+
+
+def read_keyed(spark: SparkSession, target_dir: str) -> DataFrame:
+    """Sales of a table that :func:`write_keyed_table` began, with the correction applied to each."""
+    columns = ("sale_id long, original_revenue_usd decimal(18,2), revenue_usd decimal(18,2), "
+               "adjustment_id long, adjusted_at timestamp")
+    empty = spark.createDataFrame([], columns)
+    rows = read_ranges(spark, target_dir)
+    return empty if rows is None else rows.select(empty.columns)
 
 
 def read_loaded(spark: SparkSession, target_dir: str) -> DataFrame:
     """The merged table: one row per loaded ``sale_id``, columns as stored."""
-    data_path = os.path.join(target_dir, "data")
-    if not _table_exists(spark, data_path):
-        return spark.createDataFrame([], PRODUCT_SALES)
-    return spark.read.parquet(data_path).select(*SALES_COLUMNS)
+    rows = read_ranges(spark, target_dir)
+    return spark.createDataFrame([], PRODUCT_SALES) if rows is None else rows.select(*SALES_COLUMNS)
 
 
 def latest_loaded_rows(feed: DataFrame, batches: DataFrame) -> DataFrame:

@@ -1,14 +1,16 @@
--- bottom_products_per_category: restated over the raw feed, latest delivered version of each sale.
+-- bottom_products_per_category: products that fewer than 3 others in their category are ahead of; a missing total counts as the greatest.
 WITH sales AS (
     SELECT * FROM product_sales
     QUALIFY row_number() OVER (PARTITION BY sale_id ORDER BY ingested_at DESC, batch_id DESC) = 1
-)
-SELECT category, product_name, revenue
-FROM (
-    SELECT category, product_name, CAST(sum(revenue_usd) AS DECIMAL(38, 2)) AS revenue,
-           rank() OVER (PARTITION BY category ORDER BY CAST(sum(revenue_usd) AS DECIMAL(38, 2)) ASC NULLS LAST) AS rnk
+), totals AS (
+    SELECT category, product_name, CAST(sum(revenue_usd) AS DECIMAL(38, 2)) AS revenue, 1 AS counted
     FROM sales 
-    GROUP BY category, product_name
+    GROUP BY ALL
 )
-WHERE rnk <= 3
-ORDER BY category, revenue ASC NULLS LAST, product_name
+SELECT own.category, own.product_name, own.revenue
+FROM totals own
+LEFT JOIN totals other
+    ON other.category IS NOT DISTINCT FROM own.category AND (other.revenue < own.revenue OR (own.revenue IS NULL AND other.revenue IS NOT NULL))
+GROUP BY ALL
+HAVING count(other.counted) < 3
+ORDER BY own.category, own.revenue ASC NULLS LAST, own.product_name

@@ -66,26 +66,11 @@ def check_columns(stored: T.StructType, declared: T.StructType, raise_error: boo
     return not problems
 
 
-_STORED_SCHEMAS: dict[tuple[str, str], T.StructType] = {}
-
-
-def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
-    """Schema recorded in the files at ``path``, read once per path and process.
-
-    Reading it means listing the files and opening a footer on the driver;
-    repeated reports over the same table skip that after the first time.
-    """
-    key = (fmt, path)
-    if key not in _STORED_SCHEMAS:
-        _STORED_SCHEMAS[key] = spark.read.format(fmt).load(path).schema
-    return _STORED_SCHEMAS[key]
-
-
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", check: bool = True) -> DataFrame:
     """Read ``path`` with ``schema``; for self-describing formats check it first."""
     if check and fmt in ("parquet", "orc"):
-        stored = stored_schema(spark, path, fmt)
+        stored = spark.read.format(fmt).load(path).schema
         check_columns(stored, schema)
         found = {f.name.lower(): f.dataType for f in stored.fields}
         if any(found[f.name.lower()] != f.dataType for f in schema.fields):
@@ -105,10 +90,12 @@ def load_sales(spark: SparkSession, source: str, fmt: str = "parquet",
                schema: T.StructType = schemas.PRODUCT_SALES) -> DataFrame:
     """Read a sales table from a path (any file format) or a catalog table name.
 
+    A name without a slash is a catalog table (``sales``, ``db.sales``) if the catalog has it.
+
     The result always has the declared column names and types; a catalog
     table is cast to them, a path is read with them.
     """
-    if "/" not in source and "." not in os.path.basename(source):
+    if "/" not in source and ("." not in source or spark.catalog.tableExists(source)):
         df = spark.table(source)
     elif fmt in ("parquet", "orc"):
         df = spark.read.format(fmt).load(source)

@@ -90,7 +90,7 @@ def revenue_by_region_stream(stream: DataFrame) -> DataFrame:
         F.sum("revenue_delta").alias("_revenue"),
         F.sum("valued_delta").alias("_valued"),
         F.sum("sales_delta").alias("n_sales"))
-    return totals.select(
+    return totals.where("n_sales > 0").select(
         "region",
         F.when(F.col("_valued") > 0, F.col("_revenue")).cast("decimal(38,2)").alias("revenue"),
         F.col("n_sales").cast("bigint").alias("n_sales"))
@@ -141,7 +141,7 @@ def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
     totals_dir = os.path.join(work_dir, "totals")
 
     def write_snapshot(df: DataFrame, epoch: int) -> None:
-        df.coalesce(1).write.mode("overwrite").parquet(os.path.join(totals_dir, f"epoch={epoch}"))
+        df.write.mode("overwrite").parquet(os.path.join(totals_dir, f"epoch={epoch}"))
 
     writer = (revenue_by_region_stream(read_feed_stream(spark, landing_dir,
                                                         deliveries_per_trigger))

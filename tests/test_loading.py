@@ -3,13 +3,16 @@ resumable batch-at-a-time merge (stop and restart gives the same table)."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from revlens.plans import loading
 from revlens.sources import load_sales_feed, load_table
+from revlens.sources.ranged_table import _ranges, read_ranges, replace_ranges
 from tests.conftest import data_dir
 
 
@@ -85,7 +88,7 @@ def test_batch_load_resumes_after_a_stop(spark, small, tmp_path):
     expected = rows(loading.latest_loaded_rows(feed, batches))
 
     stopped = str(tmp_path / "stopped")
-    n_first = loading.load_batches(spark, feed, batches, stopped, max_batches=5)
+    n_first = loading.load_batches(spark, feed, batches.orderBy("delivered_at", "batch_id").limit(5), stopped)
     assert n_first == 5
     assert len(loading.pending_batches(spark, batches, stopped)) == batches.count() - 5
     loading.load_batches(spark, feed, batches, stopped)
@@ -101,7 +104,8 @@ def test_runs_of_deliveries_give_the_same_table(spark, small, tmp_path):
     batches = load_table(spark, small, "feed_batches")
     expected = rows(loading.latest_loaded_rows(feed, batches))
     target = str(tmp_path / "runs")
-    loading.load_batches(spark, feed, batches, target, max_batches=7, batches_per_commit=3)
+    first = batches.orderBy("delivered_at", "batch_id").limit(7)
+    loading.load_batches(spark, feed, first, target, batches_per_commit=3)
     assert len(loading.pending_batches(spark, batches, target)) == batches.count() - 7
     loading.load_batches(spark, feed, batches, target, batches_per_commit=8)
     assert rows(loading.read_loaded(spark, target)) == expected
@@ -128,19 +132,54 @@ def test_corrections_upsert_is_idempotent_and_local(spark, small, tmp_path):
     target = str(tmp_path / "keyed")
     width = 10
     loading.write_keyed_table(latest, target, range_width=width)
-    data = os.path.join(target, "data")
-    touched = {f"sale_range={r[0] // width}" for r in corrections.select("sale_id").collect()}
-    untouched = sorted(d for d in os.listdir(data) if d.startswith("sale_range=") and d not in touched)
-    assert untouched
-    before = {d: sorted(os.listdir(os.path.join(data, d))) for d in untouched}
+    touched = {r[0] // width for r in corrections.select("sale_id").collect()}
 
+    def commits() -> dict[int, str]:
+        found = _ranges(spark, target).collect()
+        return {r["sale_range"]: r["commit"] for r in found if r["sale_range"] not in touched}
+
+    before = commits()
+    assert before
+    columns = ["sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id"]
     loading.upsert_adjustments(spark, corrections, target, range_width=width)
-    once = rows(spark.read.parquet(data).select(
-        "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id"))
+    once = rows(read_ranges(spark, target).select(columns))
     assert once == rows(adj_plans.apply_sale_adjustments(latest, corrections))
-    assert {d: sorted(os.listdir(os.path.join(data, d))) for d in untouched} == before
+    assert commits() == before
 
     loading.upsert_adjustments(spark, corrections, target, range_width=width)
-    again = rows(spark.read.parquet(data).select(
-        "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id"))
-    assert again == once
+    assert rows(read_ranges(spark, target).select(columns)) == once
+
+
+def _correction(spark, *found):
+    return spark.createDataFrame([(i, sale, dt.datetime(2024, 1, day), kind, value) for i, sale, day, kind, value in found],
+                                 "adjustment_id long, sale_id long, adjusted_at timestamp, kind string, "
+                                 "new_revenue_usd decimal(18,2)")
+
+
+def test_voids_empty_a_range_and_late_older_corrections_are_ignored(spark, tmp_path):
+    target = str(tmp_path / "keyed")
+    sales = spark.createDataFrame([(1, Decimal(5)), (2, Decimal(6)), (11, Decimal(7))],
+                                  "sale_id long, revenue_usd decimal(18,2)")
+    loading.write_keyed_table(sales, target, range_width=10)
+    loading.upsert_adjustments(spark, _correction(
+        spark, (1, 1, 5, "void", None), (2, 2, 5, "void", None), (3, 11, 5, "refund", Decimal(3))), target, range_width=10)
+    loading.upsert_adjustments(spark, _correction(spark, (4, 11, 2, "price_fix", Decimal(9))), target, range_width=10)
+    assert [(r.sale_id, r.revenue_usd) for r in loading.read_keyed(spark, target).collect()] == [(11, Decimal(3))]
+
+
+def test_a_change_that_stops_before_publishing_leaves_the_table(spark, tmp_path):
+    target = str(tmp_path / "keyed")
+    row = spark.createDataFrame([(1, 0)], "sale_id long, sale_range long")
+    replace_ranges(row, target)
+    row.withColumn("sale_id", F.lit(2)).write.partitionBy("sale_range").parquet(f"{target}/data/commit=cstopped")
+    assert read_ranges(spark, target).collect()[0].sale_id == 1
+
+
+def test_rewrite_replaces_all_years_in_a_session_with_dynamic_overwrite(spark, small, tmp_path):
+    feed, path = load_sales_feed(spark, small), str(tmp_path / "latest")
+    child = spark.newSession()
+    child.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    feed = load_sales_feed(child, small)
+    loading.write_latest_sales(feed, path)
+    loading.write_latest_sales(feed.where("year = 2023"), path)
+    assert {r.year for r in child.read.parquet(path).select("year").distinct().collect()} == {2023}
