@@ -146,14 +146,19 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text: str
     the names of the new ones are replaced.
     """
     names = sorted(model)
-    table = np.array([model[name] for name in names]).reshape(len(names), -1)
+    new = ["lang_pred", "score", "lang_spans"]
+    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new])
+    spans = "array<struct<start:int,end:int,lang:string>>"
+    if not names:
+        return kept.select("*", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"),
+                           F.array().cast(spans).alias("lang_spans"))
+    table = np.array([model[name] for name in names])
     grams = table[:, :BUCKETS] + SMOOTHING
     logs = np.log(grams / grams.sum(1, keepdims=True)).T.astype(np.float32)
     scripts = table[:, BUCKETS:]
     allowed = (scripts >= SCRIPT_SHARE * np.maximum(scripts.sum(1, keepdims=True), 1)).T
     allowed |= ~allowed.any(1, keepdims=True)
     shared = docs.sparkSession.sparkContext.broadcast((logs, allowed))
-    new = ["lang_pred", "score", "lang_spans"]
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         logs, allowed = shared.value
@@ -162,36 +167,32 @@ def identify_languages(docs: DataFrame, model: dict[str, np.ndarray], text: str
             words = Words(batch.column(text), lower=True)
             letters = _Letters(words)
             scores = np.stack([np.bincount(letters.gram_word, logs[letters.gram, k], len(letters.script))
-                               for k in range(len(names))], 1) if names else np.zeros((len(letters.script), 0))
+                               for k in range(len(names))], 1)
             scores = np.where(allowed[letters.script], scores, scores.min(1, initial=0, keepdims=True) - penalty)
             scores[letters.script == 0] = 0
-            lettered = letters.script[letters.which] > 0 if names else np.zeros(len(words), bool)
-            path = best_path(scores[letters.which].astype(np.float32), words.first, penalty) if names else None
+            lettered = letters.script[letters.which] > 0
+            path = best_path(scores[letters.which].astype(np.float32), words.first, penalty)
             of = np.repeat(np.arange(batch.num_rows), words.counts())
-            votes = np.zeros((batch.num_rows, max(1, len(names))))
-            if names:
-                votes = np.bincount(of[lettered] * len(names) + path[lettered],
-                                    minlength=votes.size).reshape(votes.shape)
+            votes = np.bincount(of[lettered] * len(names) + path[lettered],
+                                minlength=batch.num_rows * len(names)).reshape(-1, len(names))
             total = votes.sum(1)
             winner = np.where(total > 0, votes.argmax(1), len(names))
             # A span ends where the next word with letters has another language or text.
             at = np.flatnonzero(lettered)
-            state = path[at] if names else np.zeros(0, int)
+            state = path[at]
             opens = np.ones(len(at), dtype=bool)
             opens[1:] = (state[1:] != state[:-1]) | (of[at][1:] != of[at][:-1])
             begin, end = at[opens], at[np.append(np.flatnonzero(opens)[1:], len(at)) - 1] if len(at) else at
             chars = words.characters()
             origin = chars[words.offsets[of[begin]]]
-            spans = pa.StructArray.from_arrays(
+            found = pa.StructArray.from_arrays(
                 [pa.array((chars[words.starts[begin]] - origin).astype(np.int32)),
                  pa.array((chars[words.ends[end]] - origin).astype(np.int32)),
                  pa.array([names[k] for k in state[opens]], pa.string())], ["start", "end", "lang"])
-            lists = arrays_of(spans, np.searchsorted(of[begin], np.arange(batch.num_rows + 1)))
+            lists = arrays_of(found, np.searchsorted(of[begin], np.arange(batch.num_rows + 1)))
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(n) for n in kept], pa.array([[*names, "und"][k] for k in winner], pa.string()),
                  pa.array(votes.max(1) / np.maximum(total, 1)), lists], [*kept, *new])
 
-    kept = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new])
-    spans = "lang_pred string, score double, lang_spans array<struct<start:int,end:int,lang:string>>"
-    extra = kept.sparkSession.createDataFrame([], spans).schema
+    extra = kept.sparkSession.createDataFrame([], f"lang_pred string, score double, lang_spans {spans}").schema
     return kept.mapInArrow(label, type(extra)([*kept.schema.fields, *extra.fields]))
