@@ -83,10 +83,14 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[
     ``votes`` has a digit from 0 (against) over 1 (no opinion) to 2 (for) per labeler, in base 3.
     """
     found = []
+    covered = bytearray(len(text))
+    for _, start, end in taken:
+        covered[start:end] = b"\1" * (end - start)
 
     def add(kind: str, start: int, end: int, form: int, listed: int) -> None:
-        if any(start < b and a < end for _, a, b in taken) or any(start < x[2] and x[1] < end for x in found):
+        if covered.find(1, start, end) >= 0:
             return
+        covered[start:end] = b"\1" * (end - start)
         value = text[start:end]
         before = re.findall(r"\w+", text[max(0, start - 40):start].lower())[-3:]
         context = 2 if CONTACT_WORDS & set(before) or CREDENTIAL_NAMES & set(before) else 1
