@@ -27,7 +27,7 @@ def id_remainder(doc_id: Column, divisor: int) -> Column:
 
 
 def text_slices(batches: Iterator[pa.RecordBatch], column: str,
-                max_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+                max_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that each piece holds about ``max_bytes`` of text, or one text.
 
     Array operations on a piece then need little memory however long the
@@ -44,6 +44,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str,
             size += length
         if begin < batch.num_rows:
             yield batch.slice(begin)
+    # A worker waits for its next task with little memory, so that others beside it have room.
+    pa.default_memory_pool().release_unused()
 
 
 def arrays_of(values: np.ndarray | pa.Array, first: np.ndarray) -> pa.ListArray:

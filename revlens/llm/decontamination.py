@@ -100,9 +100,8 @@ def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
         for batch in text_slices(batches, text):
             _, hashes, first = _hashed(batch.column(text))
             doc = np.repeat(np.arange(batch.num_rows), np.diff(first))
-            seen = np.zeros(batch.num_rows * BUCKETS, dtype=bool)
-            seen[doc * BUCKETS + _bucket(hashes)] = True
-            total[:-1] += seen.reshape(-1, BUCKETS).sum(0)
+            seen = np.unique(doc * BUCKETS + _bucket(hashes))
+            total[:-1] += np.bincount(seen % BUCKETS, minlength=BUCKETS)
             total[-1] += batch.num_rows
         yield vector_rows("documents", total)
 

@@ -91,7 +91,9 @@ class Words:
 
     def characters(self) -> np.ndarray:
         """Characters before each byte position of ``data``."""
-        return np.concatenate(([0], np.cumsum((np.frombuffer(self.data, np.uint8) & 0xC0) != 0x80)))
+        out = np.zeros(len(self.data) + 1, np.int32 if len(self.data) < 2**31 else np.int64)
+        np.cumsum((np.frombuffer(self.data, np.uint8) & 0xC0) != 0x80, dtype=out.dtype, out=out[1:])
+        return out
 
     def word(self, i: int) -> str:
         return self.data[self.starts[i] : self.ends[i]].decode("utf-8", "replace")
