@@ -2,11 +2,12 @@
 
 Benchmark passages span a latent semantic space: the leading right singular vectors of
 their TF-IDF matrix, found by a randomised singular value decomposition whose products
-are summed up on the executors. Every document is read in overlapping windows, and each
-window is folded into that space. A window whose direction is close to a passage's is a
-candidate. It is confirmed by the longest common subsequence of words: most of the
-passage must stand there in order, or, for a paraphrase, a good part of it
-together with the passage's answer.
+are summed up on the executors. A passage longer than a window counts there as several
+pieces, each short enough to lie in one window as a whole. Every document is read in
+overlapping windows, and each window is folded into that space. A window whose direction
+is close to a piece's is a candidate. It is confirmed by the longest common subsequence of
+words: most of the whole passage must stand there in order, or, for a paraphrase, a good
+part of it together with the passage's answer.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ BENCHMARK_CHARACTERS = 64_000_000
 BUCKETS, DIMENSIONS, PASSES = 1 << 16, 256, 2
 #: Words of a window; the next one begins after half of them.
 WINDOW = 64
-#: For a closer look: least cosine between a window and a passage, and least length of the
-#: window's vector along the passage's, as part of the latter. A window that holds the whole
-#: passage reaches 1 here, whatever else it holds.
+#: Most pairs of a window and a piece that are compared at once.
+CELLS = 20_000_000
+#: For a closer look: least cosine between a window and a piece of a passage, and least length of
+#: the window's vector along the piece's, as part of the latter. A window that holds the whole
+#: piece reaches 1 here, whatever else it holds.
 COSINE, REACH = 0.3, 0.45
 #: Least part of a passage's words in order: by itself, and with its answer. The matching
 #: words may stretch over this many times the passage's length.
@@ -49,12 +52,13 @@ class Passages(NamedTuple):
 
 
 class Space(NamedTuple):
-    """``row`` of each word bucket in ``basis``, which holds its weighted vector, and each passage's direction and length."""
+    """``row`` of each word bucket in ``basis``, which holds its weighted vector, and each piece's direction, length and passage."""
 
     row: np.ndarray
     basis: np.ndarray
     directions: np.ndarray
     lengths: np.ndarray
+    passage: np.ndarray
 
 
 def _hashed(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
@@ -92,6 +96,21 @@ def read_passages(benchmark: DataFrame, item_id: str, text: str, answer: str | N
     return Passages(rows[item_id].to_pylist(), hashes, first, begins)
 
 
+def passage_pieces(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, end and passage of each piece; passage i has the words from ``first[i]`` to ``first[i + 1]``.
+
+    A passage that fits into a window is one piece. A longer one is covered by pieces of half
+    a window: wherever a copy begins, some window of the document holds each of them whole.
+    """
+    half, size = WINDOW // 2, np.diff(first)
+    count = np.where(size > WINDOW, -(-size // half), 1)
+    of = np.repeat(np.arange(len(size)), count)
+    place = np.arange(len(of)) - np.repeat(np.cumsum(count) - count, count)
+    length = np.where(size > WINDOW, half, size)[of]
+    begin = first[of] + place * (size[of] - length) // np.maximum(count[of] - 1, 1)
+    return begin, begin + length, of
+
+
 def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
     """log(1 + documents / documents with a word of the bucket), over all documents."""
 
@@ -112,7 +131,7 @@ def inverse_frequencies(docs: DataFrame, text: str) -> np.ndarray:
 
 def latent_space(benchmark: DataFrame, text: str, passages: Passages, weights: np.ndarray,
                  dimensions: int = DIMENSIONS, seed: int = 7) -> Space:
-    """Leading right singular vectors of the passages' TF-IDF matrix.
+    """Leading right singular vectors of the TF-IDF matrix of the passages' pieces.
 
     With A the matrix and Q a random basis, each pass sums A'(AQ) over the executors and
     makes the result orthonormal. Only buckets that occur in passages have a row in Q.
@@ -120,7 +139,8 @@ def latent_space(benchmark: DataFrame, text: str, passages: Passages, weights: n
     used = np.unique(_bucket(passages.words))
     row = np.full(BUCKETS, -1, dtype=np.int64)
     row[used] = np.arange(len(used))
-    size = max(1, min(dimensions, len(used), len(passages.ids)))
+    begins, ends, passage = passage_pieces(passages.first)
+    size = max(1, min(dimensions, len(used), len(passage)))
     basis = np.linalg.qr(np.random.default_rng(seed).standard_normal((len(used), size)))[0]
     for _ in range(PASSES + 1):
         shared = benchmark.sparkSession.sparkContext.broadcast(basis)
@@ -130,8 +150,8 @@ def latent_space(benchmark: DataFrame, text: str, passages: Passages, weights: n
             for batch in text_slices(batches, text):
                 _, hashes, first = _hashed(batch.column(text))
                 buckets = _bucket(hashes)
-                for i in range(batch.num_rows):
-                    own = buckets[first[i]:first[i + 1]]
+                for begin, end, _ in zip(*passage_pieces(first), strict=True):
+                    own = buckets[begin:end]
                     vector = weights[own] / max(np.linalg.norm(weights[own]), 1e-9)
                     np.add.at(total, row[own], vector[:, None] * (vector @ basis[row[own]]))
             yield vector_rows("product", total)
@@ -143,14 +163,14 @@ def latent_space(benchmark: DataFrame, text: str, passages: Passages, weights: n
     buckets = _bucket(passages.words)
     vectors = (weights[buckets][:, None] * basis[row[buckets]])
     sums = np.concatenate((np.zeros((1, size)), np.cumsum(vectors, 0)))
-    directions = sums[passages.first[1:]] - sums[passages.first[:-1]]
+    directions = sums[ends] - sums[begins]
     lengths = np.linalg.norm(directions, axis=1)
     return Space(row, (basis * weights[used][:, None]).astype(np.float32),
-                 (directions / np.maximum(lengths, 1e-9)[:, None]).astype(np.float32), lengths.astype(np.float32))
+                 (directions / np.maximum(lengths, 1e-9)[:, None]).astype(np.float32), lengths.astype(np.float32), passage)
 
 
 def candidate_windows(hashes: np.ndarray, first: np.ndarray, space: Space) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows close to a passage: text, first word, and passage.
+    """Windows close to a piece of a passage: text, first word, and passage, in this order and each once.
 
     A window is two neighbouring blocks of half its length; each block is folded in once.
     """
@@ -163,8 +183,9 @@ def candidate_windows(hashes: np.ndarray, first: np.ndarray, space: Space) -> tu
     place = np.concatenate(([0], np.cumsum(known)))
     begin, stop, row = place[at], place[np.minimum(at + half, first[of + 1])], row[known]
     out = []
-    for low in range(0, len(of), 2000):
-        some = np.arange(low, min(low + 2001, len(of)))  # one more, as the last one's neighbour
+    together = max(1, min(2000, CELLS // len(space.lengths)))
+    for low in range(0, len(of), together):
+        some = np.arange(low, min(low + together + 1, len(of)))  # one more, as the last one's neighbour
         vectors = np.zeros((len(some) + 1, space.basis.shape[1]), np.float32)
         full = np.flatnonzero(stop[some] > begin[some])
         if not len(full):
@@ -173,11 +194,13 @@ def candidate_windows(hashes: np.ndarray, first: np.ndarray, space: Space) -> tu
         vectors[full] = np.add.reduceat(space.basis[words], begin[some[full]] - begin[some[0]], axis=0)
         joined = np.append(of[some][1:] == of[some][:-1], False)
         vectors = vectors[:-1] + vectors[1:] * joined[:, None]
-        along = vectors[:2000] @ space.directions.T
-        near = ((along >= COSINE * np.linalg.norm(vectors[:2000], axis=1, keepdims=True))
+        along = vectors[:together] @ space.directions.T
+        near = ((along >= COSINE * np.linalg.norm(vectors[:together], axis=1, keepdims=True))
                 & (along >= REACH * space.lengths) & (along > 0))
-        window, passage = np.nonzero(near)
-        out.append(np.stack([of[some[window]], at[some[window]], passage]))
+        window, piece = np.nonzero(near)
+        # Pieces stand in the order of their passages, so that equal pairs are neighbours.
+        found = np.stack([of[some[window]], at[some[window]], space.passage[piece]])
+        out.append(found[:, np.append(True, (found[:, 1:] != found[:, :-1]).any(0))[:found.shape[1]]])
     return tuple(np.concatenate(out, 1)) if out else (np.zeros(0, int),) * 3
 
 
@@ -239,11 +262,19 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", te
         for batch in text_slices(batches, text):
             _, hashes, first = _hashed(batch.column(text))
             best: dict[tuple[int, int], float] = {}
+            looked: dict[tuple[int, int], int] = {}
             for of, at, item in zip(*(x.tolist() for x in candidate_windows(hashes, first, space)), strict=True):
                 own = passages.words[passages.first[item]:passages.first[item + 1]]
                 if not len(own) or best.get((of, item), 0) == 1:
                     continue
-                around = hashes[max(first[of], at - len(own)):min(first[of + 1], at + WINDOW + len(own))]
+                # A long passage is close to many windows in a row. One look reaches far enough around
+                # a window to serve all that begin within half the passage's length after it.
+                reach = len(own)
+                if len(own) > WINDOW:
+                    if at <= looked.get((of, item), -len(own)) + len(own) // 2:
+                        continue
+                    looked[of, item], reach = at, 2 * len(own) + WINDOW
+                around = hashes[max(first[of], at - reach):min(first[of + 1], at + WINDOW + reach)]
                 part = matching_part(own, int(passages.answer[item] - passages.first[item]), around)
                 if part > best.get((of, item), 0):
                     best[of, item] = part
