@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -31,12 +32,16 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
-_CREDENTIAL = re.compile(r"\b([A-Za-z_]{2,20})\s{0,3}[=:]\s{0,3}\"?([^\s\"=]{6,200})|\b([A-Z]{4}[0-9A-Z]{16})\b")
+_VALUE = r"\s{0,3}[=:]\s{0,3}\"?([^\s\"=]{6,}+)|\b([A-Z]{4}[0-9A-Z]{16})\b"
+_CREDENTIAL = re.compile(r"\b([A-Za-z_]{2,}+)" + _VALUE)
 _LOCAL_PHONE = re.compile(r"(?<![\w+.-])\(?[0-9]{2,4}\)?[\x20.-][0-9]{3,4}[\x20.-][0-9]{3,4}(?![\w.-])")
 _SPELLED = re.compile(r"\b[A-Za-z0-9._-]{2,40} ?[(\[]?\bat\b[)\]]? ?[A-Za-z0-9-]{2,40} ?[(\[]?\bdot\b[)\]]? ?[A-Za-z]{2,10}\b")
 
 #: Names that announce a credential, endings of mail domains, and words before contact data.
 CREDENTIAL_NAMES = {"password", "passwd", "pwd", "token", "secret", "api_key", "apikey", "access_key", "auth"}
+# Looked for first, as a value such as an address may hold a credential with a name of its own.
+_NAMED_CREDENTIAL = re.compile(r"\b([A-Za-z_]{2,}+)(?=\s{0,3}[=:])(?:"
+                               + "|".join(f"(?<=(?i:{name}))" for name in sorted(CREDENTIAL_NAMES)) + ")" + _VALUE)
 MAIL_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk", "eu", "io"}
 CONTACT_WORDS = {"tel", "phone", "telephone", "call", "fax", "mobile", "contact", "mail", "email", "telefon",
                  "téléphone", "teléfono", "login", "credentials", "reach"}
@@ -52,6 +57,10 @@ def _luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _announces_credential(name: str) -> bool:
+    return any(name == known or name.endswith(f"_{known}") for known in CREDENTIAL_NAMES)
+
+
 def rule_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) that the plain rules find, by kind and start."""
     found, done = [], 0
@@ -98,13 +107,13 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[
         varied = 2 if len(set(value)) >= 8 and (kinds >= 2 or kind != "credential") else 0
         found.append((kind, start, end, form + 3 * listed + 9 * context + 27 * varied))
 
-    for match in _CREDENTIAL.finditer(text):
+    for match in chain(_NAMED_CREDENTIAL.finditer(text), _CREDENTIAL.finditer(text)):
         group = 2 if match[2] else 3
         name, value = (match[1] or "").lower(), match[group]
         mixed = any(c.isdigit() for c in value)
         if mixed:
             add("credential", *match.span(group), 2 if len(value) >= 12 else 0,
-                2 if name in CREDENTIAL_NAMES else 0 if name else 1)
+                2 if _announces_credential(name) else 0 if name else 1)
     for match in _LOCAL_PHONE.finditer(text):
         size = len(_digits(match[0]))
         add("local_phone", *match.span(), 2 if 9 <= size <= 11 else 0, 2 if "(" in match[0] else 1)
