@@ -124,24 +124,35 @@ class Network:
             back = back * keep + gates @ self.carry.T
         return state
 
-    def train(self, texts: np.ndarray, rate: float = 0.01, batch: int = 64) -> None:
-        """One pass over excerpts (a row each, -1 behind the end; the first token is only read)."""
+    def train(self, tokens: np.ndarray, first: np.ndarray, rate: float = 0.01, batch: int = 64) -> None:
+        """One pass over whole texts; text i has the tokens from ``first[i]``, and ends with its end token.
+
+        ``batch`` texts advance together in windows, the state of each carried from one to the next.
+        Where one ends, the next text takes its place. Each token weighs the same in the slopes.
+        """
         mean, square, steps = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
         counts = np.zeros(self.words + 2)
-        for low in range(0, len(texts), batch):
-            some = texts[low:low + batch]
-            state = np.zeros((len(some), STATE), np.float32)
-            for begin in range(0, some.shape[1] - 1, WINDOW):
-                tokens = some[:, begin + 1:begin + 1 + WINDOW]
-                if not (tokens >= 0).any():
-                    break
-                grad = Network(counts, np.zeros_like(self.flat))
-                state = self.slopes(some[:, begin:begin + tokens.shape[1]], tokens, state, grad)
-                slope = grad.flat / (tokens >= 0).sum()
-                steps += 1
-                mean += 0.1 * (slope - mean)
-                square += 0.01 * (slope**2 - square)
-                self.flat += rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+        begin, stop = first[:-1][:batch].copy(), first[1:][:batch].copy()
+        state, taken, full = np.zeros((len(begin), STATE), np.float32), len(begin), len(begin) * WINDOW
+        while len(begin):
+            at = begin[:, None] + np.arange(-1, WINDOW)
+            some = tokens[np.clip(at, 0, len(tokens) - 1)]  # before a text stands the end of another
+            some[at < 0] = self.words + 1
+            some[at >= stop[:, None]] = -1
+            grad = Network(counts, np.zeros_like(self.flat))
+            state = self.slopes(some[:, :-1], some[:, 1:], state, grad)
+            slope = grad.flat / full
+            steps += 1
+            mean += 0.1 * (slope - mean)
+            square += 0.01 * (slope**2 - square)
+            self.flat += rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+            begin += WINDOW
+            done = np.flatnonzero(begin >= stop)
+            new = np.arange(taken, min(taken + len(done), len(first) - 1))
+            fresh, over = done[:len(new)], done[len(new):]
+            begin[fresh], stop[fresh], state[fresh] = first[new], first[new + 1], 0
+            taken += len(new)
+            begin, stop, state = np.delete(begin, over), np.delete(stop, over), np.delete(state, over, 0)
 
     def score(self, tokens: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
         """Log-probability of each token of whole texts; text i has those from ``first[i]``, and ends with its end token.

@@ -2,8 +2,8 @@
 
 Word counts come from the whole training part. The most frequent words are the network's
 vocabulary; any other word is scored as "another word", times its share of these. The
-network is trained where the texts are: each task trains a copy on an excerpt of every
-training text it reads, and the copies are averaged after each round. Every text is then
+network is trained where the texts are: each task trains a copy on all training texts it
+reads, and the copies are averaged after each round. Every text is trained on and then
 scored to its end, the network's state carried along.
 """
 
@@ -20,8 +20,8 @@ from revlens.llm.common import added_vectors, arrays_of, saved, text_slices, vec
 from revlens.llm.gru import Network
 from revlens.llm.words import Words, mix
 
-#: Words of the network's vocabulary, words of a training excerpt, and rounds of training.
-VOCABULARY, EXCERPT, ROUNDS = 2048, 32, 2
+#: Words of the network's vocabulary, and rounds of training.
+VOCABULARY, ROUNDS = 2048, 2
 #: Text behind one part of the word counts, in bytes.
 PART_BYTES = 32 << 20
 #: Text whose words are dealt and scored together, in bytes.
@@ -115,28 +115,18 @@ def _tokens(words: Words, vocabulary: np.ndarray, rank: np.ndarray) -> tuple[np.
 
 def train_network(rows: DataFrame, vocabulary: np.ndarray, rank: np.ndarray, counts: np.ndarray,
                   rounds: int = ROUNDS) -> Network:
-    """Average, round by round, of networks that tasks train on excerpts of their texts.
-
-    Each text gives ``EXCERPT`` words from a place that its content and the round decide.
-    """
+    """Average, round by round, of networks that tasks train on their whole texts, weighted by tokens."""
     network = Network(counts)
-    for turn in range(rounds):
+    for _ in range(rounds):
         shared = rows.sparkSession.sparkContext.broadcast(network.flat)
 
-        def train(batches: Iterator[pa.RecordBatch], shared=shared, turn=turn) -> Iterator[pa.RecordBatch]:
+        def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, seen = Network(counts, shared.value.copy()), 0
             for batch in text_slices(batches, "text", 8 << 20):
                 words = Words(batch["text"], lower=True)
-                tokens, first, hashes = _tokens(words, vocabulary, rank)
-                length = np.diff(first)
-                chance = _digest(hashes, words.first) >> np.uint64(8 + turn)
-                begin = (chance % np.maximum(length - EXCERPT // 2, 1).astype(np.uint64)).astype(np.int64)
-                at = begin[:, None] + np.arange(-1, EXCERPT)
-                texts = tokens[np.clip(first[:-1, None] + at, 0, max(len(tokens) - 1, 0))]
-                texts[at >= length[:, None]] = -1
-                texts[at < 0] = len(vocabulary) + 1
-                own.train(texts)
-                seen += len(texts)
+                tokens, first, _ = _tokens(words, vocabulary, rank)
+                own.train(tokens, first)
+                seen += len(tokens)
             yield vector_rows("network", np.append(own.flat * float(seen), seen))
 
         parts = rows.filter("train").select("text").mapInArrow(train, "key string, block int, part binary")
