@@ -11,9 +11,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.llm import decontamination, exact_dedup, language_id, language_model, mixing, near_dedup, page_text, personal_data, token_counts, toxicity
-
-from revlens.llm.common import id_remainder
+from revlens.llm import (decontamination, exact_dedup, language_id, language_model, lexical_search, mixing, near_dedup,
+                         page_text, personal_data, token_counts, token_files, toxicity, vector_codes)
+from revlens.llm.common import id_remainder, saved
+from revlens.session import fresh_dir
 
 
 def _table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -89,3 +90,26 @@ def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
     """Log-probability of each document under a model trained on nine tenths of them."""
     held_out = id_remainder(F.col("doc_id"), 10) == 0
     return language_model.score_texts(_table(spark, base_dir, "documents"), held_out)
+
+
+def token_files_read_back(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Place, length and checksum of each document's token ids, from compressed files of all documents."""
+    path = fresh_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, base_dir, "documents"),
+                                  os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), path, end_id=2)
+    return token_files.read_documents(spark, path).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def vector_code_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of each embedding, the error of all with its label, and a digest of the codebooks."""
+    vectors = _table(spark, base_dir, "embeddings").select("vec_id", "embedding", "label")
+    coded, books = vector_codes.compress_vectors(vectors)
+    coded = saved(coded.drop("embedding"))
+    return vector_codes.with_group_sum(coded, "label", "error", "label_error").select(
+        "vec_id", "code", "error", "label_error", F.lit(vector_codes.codebooks_digest(books)).alias("codebooks_sha256"))
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten documents that share the most telling words with each benchmark item."""
+    return lexical_search.rank_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))

@@ -48,14 +48,14 @@ class Words:
     """The words of a column of texts.
 
     ``starts`` and ``ends`` are byte positions in ``data``; the words of text i
-    are those from ``first[i]`` up to ``first[i + 1]``.
+    are those from ``first[i]`` up to ``first[i + 1]``. ``inside`` tells for each byte
+    value whether it is part of a word.
     """
 
-    def __init__(self, column: pa.Array, lower: bool = False):
+    def __init__(self, column: pa.Array, lower: bool = False, inside: np.ndarray = _IS_WORD):
         self.data, self.offsets = text_buffer(column, lower)
         raw = np.frombuffer(self.data, np.uint8)
-        inside = np.zeros(len(raw) + 1, dtype=bool)
-        inside[:-1] = _IS_WORD[raw]
+        inside = np.append(inside[raw], False)
         begins, ends = inside.copy(), inside.copy()
         begins[1:] &= ~inside[:-1]
         ends[:-1] &= ~inside[1:]
