@@ -39,7 +39,7 @@ LEAST_SAVED = 0.005
 #: Words handed to the tokenizer library in one text.
 WORDS_PER_CALL = 2048
 #: Distinct words whose ids a worker process remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_000_000
 
 FILE_SCHEMA = ("part int, shard int, n_ids long, doc_ids array<long>, doc_lengths array<long>, base long, "
                "symbols binary, pairs binary, lengths binary")
@@ -60,7 +60,7 @@ class WordIds:
         self._forget()
 
     def _forget(self) -> None:
-        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
         self.pool = np.zeros(0, np.uint32)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
@@ -87,7 +87,7 @@ class WordIds:
         if new.any():
             self._learn(distinct[new], [words.word(i) for i in at[new]])
         place = np.searchsorted(self.hashes, distinct)
-        sizes = self.sizes[place][which]
+        sizes = self.sizes[place][which].astype(np.int64)
         ends = np.cumsum(sizes)
         begins = self.starts[place][which] - (ends - sizes)
         total = np.concatenate(([0], ends))
