@@ -39,7 +39,7 @@ LEAST_SAVED = 0.005
 #: Words handed to the tokenizer library in one text.
 WORDS_PER_CALL = 2048
 #: Distinct words whose ids a worker process remembers.
-REMEMBERED = 1_000_000
+REMEMBERED = 1_500_000
 
 FILE_SCHEMA = ("part int, shard int, n_ids long, doc_ids array<long>, doc_lengths array<long>, base long, "
                "symbols binary, pairs binary, lengths binary")
