@@ -8,6 +8,7 @@ pushed filters.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -144,6 +145,21 @@ def quarter_label(column: str | Column = "sale_date") -> Column:
 
 
 def name_like(column: Column | str, pattern: str, ignore_case: bool = False) -> Column:
-    """True where the name fits a wildcard ``pattern``: ``%`` for any characters, ``_`` for one."""
-    value = F.col(column) if isinstance(column, str) else column
-    return value.ilike(pattern) if ignore_case else value.like(pattern)
+    """True where the whole name fits a wildcard ``pattern``.
+
+    ``%`` stands for any characters, even none, and ``_`` for exactly one; a backslash makes the
+    next character stand for itself.
+    """
+    parts = re.findall(r"\\.|.", pattern, re.S)
+    wild = {"%": ".*", "_": "."}
+    fits = "".join(wild.get(part) or f"\\x{{{ord(part[-1]):x}}}" for part in parts)
+    return col(column).rlike(rf"(?s{'iu' if ignore_case else ''})\A{fits}\z")
+
+
+def rounded_quotient(numerator: Column, denominator: Column) -> Column:
+    """Quotient of two whole numbers, rounded half away from zero without an inexact step between.
+
+    Both are decimals without places; the denominator is positive and the result fits a long.
+    """
+    halves = F.abs(numerator) * 2 + denominator
+    return F.sign(numerator).cast("long") * F.call_function("div", halves, denominator * 2)

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators import latest_versions
 from revlens.plans import (
-    adjustments, approx, catalog, insights, loading, quality, reports, trends,
+    adjustments, approx, catalog, customers, growth, insights, loading, maintained, publishing, quality, repair, reports,
+    trends,
 )
 from revlens.sources import load_sales_feed, load_table, star, table_path
 from revlens.session import fresh_dir
@@ -525,3 +526,90 @@ def customer_repeat_rate_by_country(spark: SparkSession, base_dir: str) -> DataF
 def store_share_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly revenue of each store and its share of its country's."""
     return catalog.store_share_trend(latest_sales(spark, base_dir), load_table(spark, base_dir, "country_map"))
+
+
+# --- customers and baskets ----------------------------------------------------------
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of catalogue products that share orders, with support and lift."""
+    return customers.products_bought_together(latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"))
+
+
+def customer_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers won in each quarter who buy again in later ones, and their revenue."""
+    return customers.customer_cohort_retention(latest_sales(spark, base_dir))
+
+
+def product_upgrade_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which product of a family customers buy next, and after how many days."""
+    return customers.product_upgrade_paths(latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"))
+
+
+#: Filters of the standard reach report: each region in each of two years.
+REACH_FILTERS = tuple(
+    customers.ReachFilter(f"{region} {year}", regions=[region], months=[_dt.date(year, month, 1) for month in range(1, 13)])
+    for region in ("Europe", "North America", "Asia Pacific", "Latin America", "Middle East & Africa")
+    for year in (2023, 2024))
+
+
+def customer_reach_by_filter(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated customers that each pair of dashboard filters reaches, from summaries stored first."""
+    path = fresh_dir(spark, "customer-summaries")
+    customers.customer_summaries(latest_sales(spark, base_dir)).write.parquet(path)
+    return customers.customer_reach_by_filter(spark.read.parquet(path), REACH_FILTERS)
+
+
+# --- growth -----------------------------------------------------------------------------
+
+def market_gaps_by_family(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of each family in each country in 2024 against what its worldwide share suggests."""
+    return growth.market_gaps_by_family(latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"),
+                                        load_table(spark, base_dir, "country_map"), year=2024)
+
+
+def revenue_by_name_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly sales of the product lines that the standard name patterns define."""
+    return growth.revenue_by_name_pattern(latest_sales(spark, base_dir))
+
+
+def growth_price_volume_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Yearly growth per region and sku, split into price, volume, mix and range."""
+    return growth.growth_price_volume_mix(latest_sales(spark, base_dir))
+
+
+def revenue_turning_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months in which the revenue trend of a region or product turned."""
+    return growth.revenue_turning_points(latest_sales(spark, base_dir))
+
+
+# --- kept tables --------------------------------------------------------------------------
+
+def publish_daily_sales_table(spark: SparkSession, base_dir: str, table: str = "sales_db.daily_sales") -> DataFrame:
+    """Publish corrected daily sales under a database name and read them back by it."""
+    return publishing.publish_daily_sales(
+        latest_sales(spark, base_dir), load_table(spark, base_dir, "sale_adjustments"),
+        load_table(spark, base_dir, "product_catalog"), load_table(spark, base_dir, "country_map"),
+        fresh_dir(spark, "daily-sales"), table)
+
+
+def repair_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales with restored values and the names of the repaired columns; a log of all changes is written too."""
+    target = fresh_dir(spark, "repaired-sales")
+    repair.write_repaired(repair.repair_sales(latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"),
+                                              load_table(spark, base_dir, "country_map")), target)
+    return repair.read_repaired(spark, target)
+
+
+def maintained_revenue_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored totals per region, year and month after every delivery has added its changes."""
+    target = fresh_dir(spark, "revenue-totals")
+    maintained.load_totals(spark, load_sales_feed(spark, base_dir), target)
+    return maintained.read_totals(spark, target)
+
+
+def sale_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every state of each sale with the time it was valid, written as a table."""
+    path = fresh_dir(spark, "sale-history")
+    history = adjustments.sale_version_history(load_sales_feed(spark, base_dir), load_table(spark, base_dir, "sale_adjustments"))
+    history.write.parquet(path)
+    return spark.read.parquet(path)

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import total
@@ -69,3 +69,33 @@ def revenue_as_of_load_time(feed: DataFrame, cutoff: _dt.datetime | str) -> Data
     loaded = latest_versions(feed.where(F.col("ingested_at") <= F.lit(cutoff).cast("timestamp")))
     out = revenue_by(loaded, ["region", "year"], revenue=total(), n_sales=F.count(F.lit(1)))
     return out.select("region", "year", "revenue", "n_sales")
+
+
+#: Columns of a sale that its history keeps, as stored in the delivery that held.
+HISTORY_COLUMNS = ["sale_date", "year", "quarter", "region", "country", "sku", "product_name", "category", "units_sold"]
+
+
+def sale_version_history(feed: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every state that each sale has had, from ``valid_from`` until ``valid_to`` (NULL: still valid).
+
+    A state is the latest delivery and the latest correction up to then. While a void applies the
+    sale has none. The states of one moment are those valid from it or earlier and not yet ended.
+    """
+    delivered = feed.select(
+        "sale_id", F.col("ingested_at").alias("valid_from"),
+        F.struct("batch_id", F.col("revenue_usd").alias("_delivered"), *HISTORY_COLUMNS).alias("_sale"),
+        F.lit(None).cast("struct<adjustment_id: bigint, kind: string, new_revenue_usd: decimal(18,2)>").alias("_correction"))
+    corrected = adjustments.select(
+        "sale_id", F.col("adjusted_at").alias("valid_from"), F.lit(None).cast(delivered.schema["_sale"].dataType).alias("_sale"),
+        F.struct("adjustment_id", "kind", "new_revenue_usd").alias("_correction"))
+    # What happens to a sale at one moment makes one state; copies of a row change nothing.
+    moments = delivered.unionByName(corrected).groupBy("sale_id", "valid_from").agg(
+        F.max_by("_sale", "_sale.batch_id").alias("_sale"), F.max_by("_correction", "_correction.adjustment_id").alias("_correction"))
+    in_time = Window.partitionBy("sale_id").orderBy("valid_from")
+    states = (moments.withColumn("valid_to", F.lead("valid_from").over(in_time))
+              .withColumn("_sale", F.last("_sale", ignorenulls=True).over(in_time))
+              .withColumn("_correction", F.last("_correction", ignorenulls=True).over(in_time)))
+    held = states.where(F.col("_sale").isNotNull() & (F.coalesce(F.col("_correction.kind"), F.lit("")) != "void"))
+    revenue = F.when(F.col("_correction").isNull(), F.col("_sale._delivered")).otherwise(F.col("_correction.new_revenue_usd"))
+    return held.select("sale_id", "valid_from", "valid_to", "_sale.batch_id", "_correction.adjustment_id",
+                       *[f"_sale.{c}" for c in HISTORY_COLUMNS], revenue.alias("revenue_usd"))

@@ -23,7 +23,7 @@ from revlens.functions import quarter_label
 from revlens.session import shared_dir
 from revlens.operators.dedup import latest_versions, pick_version
 from revlens.sources.lookups import attach_country
-from revlens.sources.ranged_table import path_exists, read_ranges, replace_ranges
+from revlens.sources.ranged_table import path_exists, read_ranges, remove_replaced, replace_ranges
 from revlens.sources.schemas import PRODUCT_SALES
 
 SALES_COLUMNS = [f.name for f in PRODUCT_SALES.fields]
@@ -120,7 +120,9 @@ def write_latest_sales(feed: DataFrame, path: str) -> None:
 
 
 def read_curated(spark: SparkSession, sales_path: str) -> DataFrame:
-    """The curated sales table with the declared column order and types."""
+    """The curated sales table with the declared column order and types; empty if no row was good."""
+    if not path_exists(spark, sales_path):
+        return spark.createDataFrame([], PRODUCT_SALES)
     return spark.read.schema(PRODUCT_SALES).parquet(sales_path).select(*SALES_COLUMNS)
 
 
@@ -157,14 +159,14 @@ def pending_batches(spark: SparkSession, batches: DataFrame, target_dir: str) ->
 
 
 def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int], target_dir: str,
-                range_width: int = DEFAULT_RANGE_WIDTH) -> int:
+                range_width: int = DEFAULT_RANGE_WIDTH) -> str:
     """Merge one delivery, or a run of consecutive ones, into ``target_dir/data``.
 
     Rows replace stored rows with the same ``sale_id``; exact copies inside a
     delivery count once. For a run of deliveries (given in load order) the
     row of the latest delivery wins, exactly as if they were merged one by
     one. Only the ``sale_id`` ranges the rows touch are read and rewritten, and
-    readers see all of the merge or none. Returns the number of ranges rewritten.
+    readers see all of the merge or none. Returns the id of the commit.
     """
     run = [batch_id] if isinstance(batch_id, int) else list(batch_id)
     rows = feed.where(F.col("batch_id").isin(run))
@@ -189,8 +191,7 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int],
     merged = incoming
     if stored is not None:
         merged = stored.join(incoming.select("sale_id"), "sale_id", "left_anti").unionByName(incoming)
-    replace_ranges(merged, target_dir, ranges)
-    return ranges.count()
+    return replace_ranges(merged, target_dir, ranges)
 
 
 def record_batches(spark: SparkSession, target_dir: str, batch_ids: list[int]) -> None:
@@ -210,16 +211,17 @@ def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, targe
     recorded ones are skipped. If a run stops between a merge and its record,
     the next run merges those deliveries again, which leaves the table as it
     was. ``batches_per_commit`` merges that many consecutive deliveries per
-    commit (same final table, fewer jobs for a long backlog). Returns the
-    number of deliveries loaded in this run.
+    commit (same final table, fewer jobs for a long backlog). Data that this run
+    wrote and replaced again is removed. Returns the number of deliveries loaded in this run.
     """
     shared_dir(spark)
     pending = pending_batches(spark, batches, target_dir)
-    step = max(1, int(batches_per_commit))
+    step, made = max(1, int(batches_per_commit)), []
     for start in range(0, len(pending), step):
         run = pending[start:start + step]
-        merge_batch(spark, feed, run if len(run) > 1 else run[0], target_dir, range_width)
+        made.append(merge_batch(spark, feed, run if len(run) > 1 else run[0], target_dir, range_width))
         record_batches(spark, target_dir, run)
+        made = remove_replaced(spark, target_dir, made)
     return len(pending)
 
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from revlens.sources.ranged_table import path_exists
 from revlens.sources.schemas import PRODUCT_SALES
 
 DEDUP_COLUMNS = ["sale_id", "batch_id", "ingested_at", "sale_date", "region", "country", "sku",
@@ -153,7 +154,9 @@ def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
 
 
 def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The most recent totals snapshot written by :func:`run_revenue_by_region`."""
+    """The most recent totals snapshot written by :func:`run_revenue_by_region`; empty before the first."""
+    if not path_exists(spark, os.path.join(work_dir, "totals")):
+        return spark.createDataFrame([], "region string, revenue decimal(38,2), n_sales long")
     snapshots = spark.read.parquet(os.path.join(work_dir, "totals"))
     last = snapshots.agg(F.max("epoch")).first()[0]
     return snapshots.where(F.col("epoch") == last).drop("epoch")
@@ -177,4 +180,7 @@ def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
 
 
 def read_dedup_sink(spark: SparkSession, work_dir: str) -> DataFrame:
+    """Sales passed on by :func:`run_sale_dedup` so far."""
+    if not path_exists(spark, os.path.join(work_dir, "sales")):
+        return spark.createDataFrame([], PRODUCT_SALES).select(*DEDUP_COLUMNS)
     return spark.read.parquet(os.path.join(work_dir, "sales")).select(*DEDUP_COLUMNS)
