@@ -12,6 +12,8 @@ import numpy as np
 STATE = 32
 CLASS_WORDS = 64
 WINDOW = 16
+#: Texts trained side by side, tokens between two changes of the weights, and the rate of change.
+BATCH, CHANGE, RATE = 128, 1024, 0.01
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -111,48 +113,72 @@ class Network:
         slope[real] = self.outputs(after[real], tokens.ravel()[real], grad)[1]
         slope = slope.reshape(len(tokens), -1, STATE)
         back = np.zeros_like(state)
+        entered = np.empty((tokens.shape[1], len(state), 3 * STATE), np.float32)
         for t in range(tokens.shape[1] - 1, -1, -1):
             held, _, keep, reset, new, inner = kept[t]
             back += slope[:, t]
             to_new = back * (1 - keep) * (1 - new**2)
             gates = np.concatenate((back * (held - new) * keep * (1 - keep), to_new * inner * reset * (1 - reset),
                                     to_new), 1)
-            np.add.at(grad.enter, np.maximum(before[:, t], 0), gates)
-            grad.gate += gates.sum(0)
+            entered[t] = gates
             gates[:, 2 * STATE:] *= reset
             grad.carry += held.T @ gates
             back = back * keep + gates @ self.carry.T
+        # Slopes of the tokens read, added up per token before they are stored.
+        entered, read = entered.reshape(-1, 3 * STATE), np.maximum(before.T.ravel(), 0)
+        order = np.argsort(read, kind="stable")
+        first = np.flatnonzero(np.diff(read[order], prepend=-1))
+        grad.enter[read[order[first]]] += np.add.reduceat(entered[order], first, axis=0)
+        grad.gate += entered.sum(0)
         return state
 
-    def train(self, tokens: np.ndarray, first: np.ndarray, rate: float = 0.01, batch: int = 64) -> None:
+    def train(self, tokens: np.ndarray, first: np.ndarray, rate: float = RATE, batch: int = BATCH) -> None:
         """One pass over whole texts; text i has the tokens from ``first[i]``, and ends with its end token.
 
         ``batch`` texts advance together in windows, the state of each carried from one to the next.
-        Where one ends, the next text takes its place. Each token weighs the same in the slopes.
+        Where one ends, the next text takes its place, the longest first. Weights change whenever the
+        windows since the last change hold ``CHANGE`` tokens. Each token weighs the same in the slopes.
         """
-        mean, square, steps = np.zeros_like(self.flat), np.zeros_like(self.flat), 0
         counts = np.zeros(self.words + 2)
-        begin, stop = first[:-1][:batch].copy(), first[1:][:batch].copy()
-        state, taken, full = np.zeros((len(begin), STATE), np.float32), len(begin), len(begin) * WINDOW
+        grad, seen, steps = Network(counts, np.zeros_like(self.flat)), 0, 0
+        mean, square, spare = (np.zeros_like(self.flat) for _ in range(3))
+        order = np.argsort(-np.diff(first), kind="stable")
+        begins, stops, taken = first[:-1][order], first[1:][order], min(batch, len(order))
+        begin, stop = begins[:taken].copy(), stops[:taken].copy()
+        state = np.zeros((len(begin), STATE), np.float32)
         while len(begin):
             at = begin[:, None] + np.arange(-1, WINDOW)
             some = tokens[np.clip(at, 0, len(tokens) - 1)]  # before a text stands the end of another
             some[at < 0] = self.words + 1
             some[at >= stop[:, None]] = -1
-            grad = Network(counts, np.zeros_like(self.flat))
             state = self.slopes(some[:, :-1], some[:, 1:], state, grad)
-            slope = grad.flat / full
-            steps += 1
-            mean += 0.1 * (slope - mean)
-            square += 0.01 * (slope**2 - square)
-            self.flat += rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.99**steps)) + 1e-6)
+            seen += int(np.minimum(stop - begin, WINDOW).sum())
             begin += WINDOW
             done = np.flatnonzero(begin >= stop)
-            new = np.arange(taken, min(taken + len(done), len(first) - 1))
+            new = np.arange(taken, min(taken + len(done), len(order)))
             fresh, over = done[:len(new)], done[len(new):]
-            begin[fresh], stop[fresh], state[fresh] = first[new], first[new + 1], 0
+            begin[fresh], stop[fresh], state[fresh] = begins[new], stops[new], 0
             taken += len(new)
-            begin, stop, state = np.delete(begin, over), np.delete(stop, over), np.delete(state, over, 0)
+            if len(over):
+                begin, stop, state = np.delete(begin, over), np.delete(stop, over), np.delete(state, over, 0)
+            if seen < CHANGE and len(begin):
+                continue
+            # Adam's rule, in place.
+            slope, steps = grad.flat, steps + 1
+            slope /= max(seen, CHANGE)
+            mean *= 0.9
+            mean += np.multiply(slope, 0.1, out=spare)
+            square *= 0.99
+            slope *= slope
+            slope *= 0.01
+            square += slope
+            np.sqrt(square, out=spare)
+            spare += 1e-6 * (1 - 0.99**steps) ** 0.5
+            np.divide(mean, spare, out=spare)
+            spare *= rate * (1 - 0.99**steps) ** 0.5 / (1 - 0.9**steps)
+            self.flat += spare
+            slope[:] = 0
+            seen = 0
 
     def score(self, tokens: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
         """Log-probability of each token of whole texts; text i has those from ``first[i]``, and ends with its end token.

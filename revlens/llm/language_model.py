@@ -2,9 +2,10 @@
 
 Word counts come from the whole training part. The most frequent words are the network's
 vocabulary; any other word is scored as "another word", times its share of these. The
-network is trained where the texts are: each task trains a copy on all training texts it
-reads, and the copies are averaged after each round. Every text is trained on and then
-scored to its end, the network's state carried along.
+network is trained where the texts are: the training texts are dealt to rounds, each task
+trains a copy on those of the round that it reads, and the copies are averaged after each
+round. Every text is trained on once and then scored, both to its end with the network's
+state carried along.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ from revlens.llm.words import Words, mix
 
 #: Words of the network's vocabulary, and rounds of training.
 VOCABULARY, ROUNDS = 2048, 2
+#: Tokens that a task trains on together; texts advance side by side, so that more at once take less time.
+TRAINED_TOGETHER = 4 << 20
 #: Text behind one part of the word counts, in bytes.
 PART_BYTES = 32 << 20
 #: Text whose words are dealt and scored together, in bytes.
@@ -115,24 +118,39 @@ def _tokens(words: Words, vocabulary: np.ndarray, rank: np.ndarray) -> tuple[np.
 
 def train_network(rows: DataFrame, vocabulary: np.ndarray, rank: np.ndarray, counts: np.ndarray,
                   rounds: int = ROUNDS) -> Network:
-    """Average, round by round, of networks that tasks train on their whole texts, weighted by tokens."""
+    """Average, round by round, of networks that tasks train on their whole texts, weighted by tokens.
+
+    Each text belongs to one round, by its id.
+    """
     network = Network(counts)
-    for _ in range(rounds):
+    for turn in range(rounds):
         shared = rows.sparkSession.sparkContext.broadcast(network.flat)
 
         def train(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             own, seen = Network(counts, shared.value.copy()), 0
-            for batch in text_slices(batches, "text", 8 << 20):
-                words = Words(batch["text"], lower=True)
-                tokens, first, _ = _tokens(words, vocabulary, rank)
-                own.train(tokens, first)
-                seen += len(tokens)
+            texts: list[tuple[np.ndarray, np.ndarray]] = []
+
+            def learn() -> int:
+                sizes = np.concatenate([np.diff(first) for _, first in texts])
+                tokens = np.concatenate([some for some, _ in texts])
+                own.train(tokens, np.concatenate(([0], np.cumsum(sizes))))
+                texts.clear()
+                return len(tokens)
+
+            for batch in text_slices(batches, "text"):
+                tokens, first, _ = _tokens(Words(batch["text"], lower=True), vocabulary, rank)
+                texts.append((tokens.astype(np.int32), first))
+                if sum(len(some) for some, _ in texts) >= TRAINED_TOGETHER:
+                    seen += learn()
+            if texts:
+                seen += learn()
             yield vector_rows("network", np.append(own.flat * float(seen), seen))
 
-        parts = rows.filter("train").select("text").mapInArrow(train, "key string, block int, part binary")
+        due = F.pmod(F.xxhash64("id"), F.lit(rounds)) == turn
+        parts = rows.filter(F.col("train") & due).select("text").mapInArrow(train, "key string, block int, part binary")
         total = added_vectors(parts, len(network.flat) + 1).get("network")
-        if total is None:
-            break
+        if total is None or not total[-1]:
+            continue
         network = Network(counts, total[:-1] / total[-1])
     return network
 
