@@ -101,8 +101,7 @@ def family_quarterly_trend(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def family_half_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-year total and mean sale of 'Book' products over all years."""
-    return reports.family_half_year_trend(latest_sales(spark, base_dir), pattern="Book",
-                                          as_of=REPORT_AS_OF)
+    return reports.family_half_year_trend(latest_sales(spark, base_dir), pattern="Book")
 
 
 def family_regional_trend(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -138,8 +137,7 @@ def bottom_products_in_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def product_half_year_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Half-year total and mean sale of the 'book pro' line in any case."""
-    return reports.product_half_year_trend(latest_sales(spark, base_dir), pattern="book pro",
-                                           as_of=REPORT_AS_OF)
+    return reports.product_half_year_trend(latest_sales(spark, base_dir), pattern="book pro")
 
 
 def family_half_year_trend_recent(spark: SparkSession, base_dir: str) -> DataFrame:

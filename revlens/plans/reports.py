@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import (
-    anchor_year, half_year, in_region, in_year, mean, mean_money, money, name_matches,
+    half_year, in_region, in_year, mean, mean_money, money, name_matches,
     since_years_back, total,
 )
 from revlens.operators.aggregate import ordered, revenue_by
@@ -184,15 +184,9 @@ def _half_year_trend(kept: DataFrame) -> DataFrame:
         "product_name", "revenue", "average", "half_year", "year")
 
 
-def family_half_year_trend(sales: DataFrame, pattern: str = "Book",
-                           as_of: _dt.date | str | None = None) -> DataFrame:
-    """Half-year total and mean of each family member, over all years.
-
-    The year filter is ``year > -year(as_of) - 2``, which every real year
-    passes: only sales without a year drop out.
-    """
-    kept = sales.where(name_matches(pattern) & (F.col("year") > -anchor_year(as_of) - 2))
-    return _half_year_trend(kept)
+def family_half_year_trend(sales: DataFrame, pattern: str = "Book") -> DataFrame:
+    """Half-year total and mean of each family member, over all years; sales without a year drop out."""
+    return _half_year_trend(sales.where(name_matches(pattern) & F.col("year").isNotNull()))
 
 
 def family_half_year_trend_recent(sales: DataFrame, pattern: str = "Book", years_back: int = 2,
@@ -202,12 +196,9 @@ def family_half_year_trend_recent(sales: DataFrame, pattern: str = "Book", years
     return _half_year_trend(kept)
 
 
-def product_half_year_trend(sales: DataFrame, pattern: str = "book pro",
-                            as_of: _dt.date | str | None = None) -> DataFrame:
-    """Half-year trend of one product line matched in any letter case."""
-    kept = sales.where(name_matches(pattern, ignore_case=True)
-                       & (F.col("year") > -anchor_year(as_of) - 2))
-    return _half_year_trend(kept)
+def product_half_year_trend(sales: DataFrame, pattern: str = "book pro") -> DataFrame:
+    """Half-year trend of one product line matched in any letter case, over all years."""
+    return _half_year_trend(sales.where(name_matches(pattern, ignore_case=True) & F.col("year").isNotNull()))
 
 
 def _regional_trend(kept: DataFrame) -> DataFrame:

@@ -164,14 +164,17 @@ def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
                    available_now: bool = True, state_partitions: int | None = None,
-                   rocksdb: bool = True):
+                   deliveries_per_trigger: int = 1, rocksdb: bool = True):
     """Start the dedup query, appending passed rows to ``work_dir/sales``.
 
+    With more than one delivery per trigger, a sale that comes twice among them is passed on in
+    either version.
+
     The file sink records committed files in its own log, so with the
     checkpoint a restart appends each row exactly once. Returns the query.
     """
     spark = _stream_session(spark, state_partitions, rocksdb)
-    writer = (first_sales_stream(read_feed_stream(spark, landing_dir))
+    writer = (first_sales_stream(read_feed_stream(spark, landing_dir, deliveries_per_trigger))
               .writeStream.outputMode("append").format("parquet")
               .option("path", os.path.join(work_dir, "sales"))
               .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
