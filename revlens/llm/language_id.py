@@ -9,7 +9,9 @@ interrupt a passage, while a longer one in another language gets its own span.
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -19,21 +21,30 @@ from pyspark.sql import functions as F
 from revlens.llm.common import added_vectors, arrays_of, text_slices, vector_rows
 from revlens.llm.words import Words
 
-#: First code point of each run of scripts; "" stands for signs, digits and marks.
+#: First code point of each run of scripts; "" stands for none of those told apart.
 SCRIPTS = [
-    (0x0000, ""), (0x0041, "latin"), (0x005B, ""), (0x0061, "latin"), (0x007B, ""), (0x00C0, "latin"),
+    (0x0000, ""), (0x0041, "latin"), (0x005B, ""), (0x0061, "latin"), (0x007B, ""), (0x00AA, "latin"),
     (0x0250, "latin"), (0x02B0, ""), (0x0370, "greek"), (0x0400, "cyrillic"), (0x0530, "armenian"),
     (0x0590, "hebrew"), (0x0600, "arabic"), (0x0700, "other"), (0x0900, "devanagari"), (0x0980, "bengali"),
     (0x0A00, "other"), (0x0B80, "tamil"), (0x0C00, "other"), (0x0E00, "thai"), (0x0E80, "other"),
     (0x10A0, "georgian"), (0x1100, "hangul"), (0x1200, "other"), (0x1E00, "latin"), (0x1F00, "greek"),
     (0x2000, ""), (0x2C00, "other"), (0x2E00, ""), (0x3040, "kana"), (0x3100, "han"), (0x3130, "hangul"),
     (0x3190, ""), (0x3400, "han"), (0xA000, "other"), (0xAC00, "hangul"), (0xD800, ""), (0xF900, "han"),
-    (0xFB00, "other"), (0xFF00, ""), (0x10000, "other"), (0x1F000, ""), (0x20000, "han"), (0xE0000, ""),
+    (0xFB00, "other"), (0xFF00, "latin"), (0xFF66, "kana"), (0xFFA0, "hangul"), (0xFFE0, ""), (0x10000, "other"), (0x1F000, ""), (0x20000, "han"), (0xE0000, ""),
 ]
 _STARTS = np.array([start for start, _ in SCRIPTS])
 _NAMES = ["", *sorted({name for _, name in SCRIPTS if name})]
 _SCRIPT = np.array([_NAMES.index(name) for _, name in SCRIPTS])
 
+
+@lru_cache(maxsize=1)
+def letter_scripts() -> np.ndarray:
+    """Script of every code point that Unicode counts as a letter; 0 for all others."""
+    letters = np.fromiter((unicodedata.category(chr(i))[0] == "L" for i in range(0x110000)), bool, 0x110000)
+    script = _SCRIPT[np.searchsorted(_STARTS, np.arange(0x110000), "right") - 1]
+    return np.where(letters, np.where(script > 0, script, _NAMES.index("other")), 0).astype(np.uint8)
+
+
 #: Hash buckets of three-byte letter sequences, and the sequences added to each count.
 BUCKETS, SMOOTHING = 1 << 16, 0.5
 #: A script comes into question for a language that writes at least this share of its words in it.
@@ -65,7 +76,7 @@ class _Letters:
             for k in range(1, more + 1):
                 value = (value << 6) | (b[rows + k] & 0x3F)
             point[rows] = value
-        script = _SCRIPT[np.searchsorted(_STARTS, point, "right") - 1]
+        script = letter_scripts()[np.minimum(point, 0x10FFFF)]
         script[(b[:-4] >= 0x80) & (b[:-4] < 0xC0)] = 0
         self.script = np.maximum.reduceat(script, self.first[:-1]) if len(at) else np.zeros(0, int)
         grams = (b[:-2] | (b[1:-1] << 8) | (b[2:] << 16)) * np.uint32(0x9E3779B1) >> np.uint32(16)

@@ -46,6 +46,8 @@ MAIL_ENDINGS = {"com", "org", "net", "edu", "gov", "info", "de", "fr", "es", "uk
 CONTACT_WORDS = {"tel", "phone", "telephone", "call", "fax", "mobile", "contact", "mail", "email", "telefon",
                  "téléphone", "teléfono", "login", "credentials", "reach"}
 LABELERS = 4
+#: Which labeler knows names and endings, and how many features a span has of its own.
+KNOWN_NAMES, SHAPES = 1, 3
 
 
 def _digits(text: str) -> str:
@@ -89,7 +91,8 @@ def rule_spans(text: str) -> list[tuple[str, int, int]]:
 def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[str, int, int, int]]:
     """Further candidates (kind, start, end, votes) that overlap no span in ``taken``.
 
-    ``votes`` has a digit from 0 (against) over 1 (no opinion) to 2 (for) per labeler, in base 3.
+    ``votes`` has a digit from 0 (against) over 1 (no opinion) to 2 (for) per labeler, in base 3, and
+    above them a bit for each feature of the span itself.
     """
     found = []
     covered = bytearray(len(text))
@@ -105,7 +108,8 @@ def candidate_spans(text: str, taken: list[tuple[str, int, int]]) -> list[tuple[
         context = 2 if CONTACT_WORDS & set(before) or CREDENTIAL_NAMES & set(before) else 1
         kinds = sum((any(c.isdigit() for c in value), any(c.isupper() for c in value), any(c.islower() for c in value)))
         varied = 2 if len(set(value)) >= 8 and (kinds >= 2 or kind != "credential") else 0
-        found.append((kind, start, end, form + 3 * listed + 9 * context + 27 * varied))
+        shape = ("/" in value) + 2 * (2 * sum(map(str.isdigit, value)) >= len(value)) + 4 * (len(value) >= 24)
+        found.append((kind, start, end, form + 3 * listed + 9 * context + 27 * varied + 81 * shape))
 
     for match in chain(_NAMED_CREDENTIAL.finditer(text), _CREDENTIAL.finditer(text)):
         group = 2 if match[2] else 3
@@ -169,9 +173,12 @@ def labeler_reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 5
 
     ``votes`` has a row per pattern with 0, 1 or 2 per labeler. Returns the
     probability that each pattern is personal data, and the probability of each
-    vote of each labeler (labeler, class, vote). The start trusts the majority.
+    vote of each labeler (labeler, class, vote). The labeler of known names fixes which class is
+    which: the start trusts it, and the majority where it has no opinion. Every labeler counts as
+    better than chance or as none, so that the classes cannot change places.
     """
-    likely = 1 / (1 + np.exp(-(votes - 1.0).sum(1) * 2))
+    known = votes[:, KNOWN_NAMES] - 1.0
+    likely = 1 / (1 + np.exp(-2 * np.where(known != 0, 2 * known, (votes - 1.0).sum(1))))
     table = np.zeros((votes.shape[1], 2, 3))
     for _ in range(rounds):
         weight = np.stack([counts * (1 - likely), counts * likely])
@@ -181,6 +188,8 @@ def labeler_reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 5
             prior = np.array([[2.0, 1, 1], [1, 1, 2]])
             table[k] = prior + np.stack([np.bincount(votes[:, k], w, 3) for w in weight])
             table[k] /= table[k].sum(1, keepdims=True)
+            if table[k, 1, 2] < table[k, 0, 2] or table[k, 1, 0] > table[k, 0, 0]:
+                table[k] = table[k].mean(0)
         logs = np.log(share)[:, None] + sum(np.log(table[k][:, votes[:, k]]) for k in range(votes.shape[1]))
         likely = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return likely, table
@@ -199,7 +208,7 @@ def train_span_classifier(features: np.ndarray, target: np.ndarray, counts: np.n
 def accepted_patterns(found: DataFrame) -> list[str]:
     """Pairs of kind and votes that the trained classifier takes for personal data.
 
-    Works on the counts of the patterns, at most 81 for each of three kinds, over all documents.
+    Works on the counts of the patterns, at most 648 for each of three kinds, over all documents.
     """
     rows = (found.select(F.explode("_more").alias("c"))
             .groupBy(F.substring_index("c.span", ":", 1).alias("kind"), "c.votes").count().collect())
@@ -209,8 +218,11 @@ def accepted_patterns(found: DataFrame) -> list[str]:
     counts = np.array([r["count"] for r in rows], dtype=float)
     likely, _ = labeler_reliabilities(votes, counts)
     kinds = np.array([[r["kind"] == kind for kind in MODEL_KINDS] for r in rows], dtype=float)
-    features = np.column_stack([votes == 2, votes == 0, kinds]).astype(float)
-    weights = train_span_classifier(features, likely, counts)
+    shapes = np.array([[r["votes"] // 3**LABELERS >> k & 1 for k in range(SHAPES)] for r in rows])
+    features = np.column_stack([votes == 2, votes == 0, shapes, kinds]).astype(float)
+    # Personal data and other candidates weigh the same together, however rare one of them is.
+    mass = [max((counts * x).sum(), 1e-9) for x in (likely, 1 - likely)]
+    weights = train_span_classifier(features, likely, counts * (likely / mass[0] + (1 - likely) / mass[1]))
     return [f"{r['kind']}:{r['votes']}" for r, score in zip(rows, features @ weights, strict=True) if score > 0]
 
 
