@@ -182,7 +182,6 @@ def labeler_reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 5
     table = np.zeros((votes.shape[1], 2, 3))
     for _ in range(rounds):
         weight = np.stack([counts * (1 - likely), counts * likely])
-        share = (weight.sum(1) + 1) / (weight.sum() + 2)
         for k in range(votes.shape[1]):
             # One imagined vote of each sort, two where the labeler is right, keeps the classes apart.
             prior = np.array([[2.0, 1, 1], [1, 1, 2]])
@@ -190,7 +189,8 @@ def labeler_reliabilities(votes: np.ndarray, counts: np.ndarray, rounds: int = 5
             table[k] /= table[k].sum(1, keepdims=True)
             if table[k, 1, 2] < table[k, 0, 2] or table[k, 1, 0] > table[k, 0, 0]:
                 table[k] = table[k].mean(0)
-        logs = np.log(share)[:, None] + sum(np.log(table[k][:, votes[:, k]]) for k in range(votes.shape[1]))
+        # Neither class is taken for the rarer one beforehand: a corpus may have mostly links or mostly secrets.
+        logs = sum(np.log(table[k][:, votes[:, k]]) for k in range(votes.shape[1]))
         likely = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return likely, table
 
