@@ -35,7 +35,7 @@ SHARD_IDS = 1 << 20
 #: Times that a pair must be replaced in a shard to get a symbol of its own.
 LEAST_REPLACED = 16
 #: Share of the symbols that a round of replacements must save for another to follow.
-LEAST_SAVED = 0.005
+LEAST_SAVED = 0.02
 #: Words handed to the tokenizer library in one text.
 WORDS_PER_CALL = 2048
 #: Distinct words whose ids a worker process remembers.
@@ -57,11 +57,17 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(contents)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._forget()
-
-    def _forget(self) -> None:
         self.hashes, self.starts, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.uint32), np.zeros(0, np.uint32)
-        self.pool = np.zeros(0, np.uint32)
+        self.pool, self.again = np.zeros(0, np.uint32), np.zeros(0, bool)
+
+    def _forget_rare(self) -> None:
+        """Keep only words that came again since the last time."""
+        keep = np.flatnonzero(self.again)
+        sizes = self.sizes[keep].astype(np.int64)
+        starts = np.cumsum(sizes) - sizes
+        self.pool = self.pool[np.arange(sizes.sum()) + np.repeat(self.starts[keep] - starts, sizes)]
+        self.hashes, self.starts, self.sizes = self.hashes[keep], starts.astype(np.uint32), self.sizes[keep]
+        self.again = np.zeros(len(keep), bool)
 
     def _learn(self, hashes: np.ndarray, words: list[str]) -> None:
         ids, sizes = [], []
@@ -74,7 +80,7 @@ class WordIds:
         sizes = np.concatenate(sizes)
         starts = len(self.pool) + np.cumsum(sizes) - sizes
         place = np.searchsorted(self.hashes, hashes)
-        self.hashes = np.insert(self.hashes, place, hashes)
+        self.hashes, self.again = np.insert(self.hashes, place, hashes), np.insert(self.again, place, False)
         self.starts, self.sizes = np.insert(self.starts, place, starts), np.insert(self.sizes, place, sizes)
         self.pool = np.concatenate([self.pool, *ids])
 
@@ -82,8 +88,9 @@ class WordIds:
         """Ids of all texts end to end, and how many each text has."""
         distinct, at, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
-            self._forget()
+            self._forget_rare()
         new = ~np.isin(distinct, self.hashes, assume_unique=True)
+        self.again[np.searchsorted(self.hashes, distinct[~new])] = True
         if new.any():
             self._learn(distinct[new], [words.word(i) for i in at[new]])
         place = np.searchsorted(self.hashes, distinct)
@@ -120,9 +127,10 @@ def compress(ids: np.ndarray, doc_lengths: np.ndarray, least: int = LEAST_REPLAC
         first = np.flatnonzero(np.concatenate(([True], ordered[1:] != ordered[:-1]))) if len(ordered) else np.zeros(0, int)
         counts = np.diff(first, append=len(ordered))
         often = np.flatnonzero(counts >= least)
-        often = often[np.argsort(counts[often], kind="stable")]
         if not len(often):
             break
+        # Of equally frequent pairs any may come first; in mixed order, many of a repeated phrase win at once.
+        often = often[np.lexsort((ordered[first[often]] * _SPREAD, counts[often]))]
         # Frequent pairs by slot of a hash table; of two in one slot, the rarer waits for a later round.
         found = ordered[first[often]]
         table = np.zeros(1 << _SLOT_BITS, np.int32)

@@ -71,3 +71,16 @@ def test_empty_table_and_unfit_tokenizer(spark, tmp_path):
     assert token_files.read_documents(spark, str(tmp_path / "none")).count() == 0
     with pytest.raises(ValueError, match="white space"):
         token_files.write_token_files(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), str(tmp_path / "x"), 2)
+
+
+def test_words_are_encoded_alike_after_rare_ones_are_forgotten(monkeypatch):
+    import pyarrow as pa
+
+    from revlens.llm.words import Words
+
+    monkeypatch.setattr(token_files, "REMEMBERED", 5)
+    with open(TOKENIZER, encoding="utf-8") as file:
+        encoder = token_files.WordIds(file.read())
+    for text in ("common one", "common two three four five", "common six seven eight", "common one nine", "common ten"):
+        ids, sizes = encoder.encode(Words(pa.array([text, None])))
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids and sizes.tolist() == [len(ids), 0]
