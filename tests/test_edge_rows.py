@@ -89,7 +89,7 @@ def test_year_window_has_no_upper_bound_but_moves_with_as_of(sales):
 
 
 def test_half_year_trend_keeps_every_real_year(sales):
-    out = {(r[3], r[4]): r[1] for r in rows(reports.family_half_year_trend(sales, "Book", AS_OF))}
+    out = {(r[3], r[4]): r[1] for r in rows(reports.family_half_year_trend(sales, "Book"))}
     assert out == {("H1", 2024): D("300.00"), ("H2", 2020): D("70.00"), (None, 2024): D("-20.00")}
     recent = {(r[3], r[4]) for r in rows(reports.family_half_year_trend_recent(sales, "Book", 2, AS_OF))}
     assert recent == {("H1", 2024), (None, 2024)}
