@@ -21,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.llm.common import saved, sent_if_small, text_slices, without_rows
@@ -32,9 +32,12 @@ from revlens.llm.words import Words, mix, shingles
 #: 1 - (1 - s^ROWS)^BANDS, which is 0.999997 at 0.8.
 BANDS, ROWS = 32, 5
 SKETCH_BITS = 1024
-#: Members of a band or family that one task compares with each other, and the
-#: members of a larger one that all its parts have in common.
-GROUP_ROWS, HUBS = 4096, 16
+#: Members of a band or family that one task compares with each other, and their bytes.
+GROUP_ROWS, GROUP_BYTES = 4096, 32 << 20
+#: Members of a larger one that all its parts have in common.
+HUBS = 16
+#: Memory that members take, with what comes with their data.
+MEMBER_BYTES = "sum(octet_length(data) + 64)"
 
 _SEEDS = mix(np.arange(1, 2 * BANDS * ROWS + 1, dtype=np.uint64))
 _XOR, _FACTOR = (_SEEDS[::2] >> np.uint64(32)).astype(np.uint32), _SEEDS[1::2].astype(np.uint32) | np.uint32(1)
@@ -145,9 +148,9 @@ def set_links(sets: list[bytes], similarity: float) -> np.ndarray:
     return _search(len(sets), near)
 
 
-def _links_of_groups(members: DataFrame, links: Callable, similarity: float, bytes_per_row: int) -> DataFrame:
+def _links_of_groups(members: DataFrame, links: Callable, similarity: float) -> DataFrame:
     """Each id (``a``) and the smallest id linked to it within the ``group`` (``b``); one call takes many groups."""
-    parts = max(1, members.count() * bytes_per_row // (16 << 20))
+    parts = max(1, (members.agg(F.expr(MEMBER_BYTES)).first()[0] or 0) // (16 << 20))
 
     def search(table: pa.Table) -> pa.Table:
         table = table.sort_by("group").combine_chunks()
@@ -167,50 +170,64 @@ def _links_of_groups(members: DataFrame, links: Callable, similarity: float, byt
             .groupBy("part").applyInArrow(search, "a bigint, b bigint"))
 
 
-def linked(members: DataFrame, links: Callable, similarity: float, bytes_per_row: int,
-           group_rows: int = GROUP_ROWS, disjoint: bool = False) -> DataFrame:
+def linked(members: DataFrame, links: Callable, similarity: float, group_rows: int = GROUP_ROWS,
+           group_bytes: int = GROUP_BYTES, disjoint: bool = False) -> DataFrame:
     """Components of all links within groups: ``node`` and ``component``.
 
     ``members`` has ``group`` (a hash), ``id`` and ``data``. With ``disjoint`` groups, where no id is in
-    two, the components within groups are the result. A group of more than
-    ``group_rows`` is dealt to parts that share a few members, which joins most of
-    it into one component. Then the members outside that component, and only they, are
-    compared with every part, so no link between parts is lost.
+    two, the components within groups are the result. A group above ``group_rows`` or
+    ``group_bytes`` is dealt to parts that share a few members, which joins most of a group of copies
+    into one component. The members outside that component are dealt to blocks of the same
+    bounds, and each block is compared with each part. So no link between parts is lost, and no
+    comparison holds more than a block and a part, however many members are outside.
     """
-    sizes = saved(members.groupBy("group").count().filter(F.col("count") > 1))
-    large = saved(sizes.filter(F.col("count") > group_rows)
-                  .withColumn("parts", F.ceil(F.col("count") / group_rows).cast("int")))
-    small = members.join(sizes.filter(F.col("count") <= group_rows).select("group"), "group", "left_semi")
-    if large.isEmpty() and disjoint:
-        found = _links_of_groups(saved(small), links, similarity, bytes_per_row)
-        return found.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+    def pieces(rows: str, size: str) -> Column:
+        return F.greatest(F.ceil(F.col(rows) / group_rows), F.ceil(F.col(size) / group_bytes), F.lit(1)).cast("int")
+
+    sizes = members.groupBy("group").agg(F.count(F.lit(1)).alias("count"), F.expr(MEMBER_BYTES).alias("bytes"))
+    sizes = saved(sizes.filter("count > 1").withColumn("parts", pieces("count", "bytes")))
+    large = saved(sizes.filter("parts > 1"))
+    small = members.join(sizes.filter("parts = 1").select("group"), "group", "left_semi")
     if large.isEmpty():
-        return connected_components(_links_of_groups(saved(small), links, similarity, bytes_per_row))
+        found = _links_of_groups(saved(small), links, similarity)
+        return found.select(F.col("a").alias("node"), F.col("b").alias("component")) if disjoint else connected_components(found)
 
-    def to_parts(rows: DataFrame, everywhere) -> DataFrame:
-        """Send each row to the part of its id, and those ``everywhere`` to all parts of the group."""
-        own = F.array(F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-        part = F.explode(F.when(everywhere, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(own))
-        return (rows.withColumn("_part", part)
-                .select(F.xxhash64("group", "_part").alias("group"), "id", "data"))
+    def own(pieces: str) -> Column:
+        return F.pmod(F.xxhash64("id"), F.col(pieces)).cast("int")
 
-    dealt = saved(members.join(sent_if_small(large), "group"))
-    share = F.lit(HUBS) / F.col("count")
+    def every(pieces: str) -> Column:
+        return F.sequence(F.lit(0), F.col(pieces) - 1)
+
+    dealt = saved(members.join(sent_if_small(large.drop("bytes")), "group"))
+    share = F.least(F.lit(HUBS) / F.col("count"), 1 / F.col("parts"))
     hub = F.pmod(F.xxhash64("id", "group"), F.lit(1 << 30)) < share * (1 << 30)
-    first = _links_of_groups(saved(small.unionByName(to_parts(dealt, hub))), links, similarity, bytes_per_row)
-    found = connected_components(first)
+    parts = dealt.withColumn("_part", F.explode(F.when(hub, every("parts")).otherwise(F.array(own("parts")))))
+    parts = parts.select(F.xxhash64("group", "_part").alias("group"), "id", "data")
+    found = connected_components(_links_of_groups(saved(small.unionByName(parts)), links, similarity))
+
     placed = saved(dealt.join(found, F.col("id") == F.col("node"), "left")
                    .withColumn("component", F.coalesce("component", "id")).drop("node"))
-    counts = placed.groupBy("group", "component").count()
-    main = counts.groupBy("group").agg(F.max(F.struct("count", "component")).alias("_main"))
-    outside = placed.join(main, "group").withColumn("_outside", F.col("component") != F.col("_main.component"))
-    rest = _links_of_groups(saved(to_parts(outside, F.col("_outside"))), links, similarity, bytes_per_row)
+    counts = placed.groupBy("group", "component").agg(F.count(F.lit(1)).alias("rows"), F.expr(MEMBER_BYTES).alias("bytes"))
+    main = counts.groupBy("group").agg(F.max(F.struct("rows", "component", "bytes")).alias("_main"),
+                                       F.sum("rows").alias("rows"), F.sum("bytes").alias("bytes"))
+    main = main.select("group", F.col("_main.component").alias("_main"), (F.col("rows") - F.col("_main.rows")).alias("rows"),
+                       (F.col("bytes") - F.col("_main.bytes")).alias("bytes")).filter("rows > 0")
+    main = saved(main.select("group", "_main", pieces("rows", "bytes").alias("blocks")))
+    # Each member meets all blocks in its own part; one outside also meets all parts in its own block.
+    as_part = F.transform(every("blocks"), lambda block: F.struct(block.alias("block"), own("parts").alias("part")))
+    as_block = F.transform(every("parts"), lambda part: F.struct(own("blocks").alias("block"), part.alias("part")))
+    outside = F.col("component") != F.col("_main")
+    met = F.explode(F.when(outside, F.array_union(as_part, as_block)).otherwise(as_part))
+    rest = (placed.join(sent_if_small(main), "group").withColumn("_met", met)
+            .select(F.xxhash64("group", "_met.block", "_met.part").alias("group"), "id", "data"))
     known = found.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    return connected_components(known.unionByName(rest))
+    return connected_components(known.unionByName(_links_of_groups(saved(rest), links, similarity)))
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", width: int = 5,
-                    similarity: float = 0.8, group_rows: int = GROUP_ROWS) -> DataFrame:
+                    similarity: float = 0.8, group_rows: int = GROUP_ROWS,
+                    group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Group documents that are linked, directly or through others.
 
     Two documents are linked when the shingles they share are at least
@@ -232,7 +249,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     banded = saved(banded.select("id", F.xxhash64("band", "value").alias("group")))
     shared = banded.join(banded.groupBy("group").count().filter("count > 1").select("group"), "group", "left_semi")
     members = saved(shared.join(distinct.select("id", F.col("sketch").alias("data")), "id"))
-    families = saved(linked(members, sketch_links, similarity, 200, group_rows))
+    families = saved(linked(members, sketch_links, similarity, group_rows, group_bytes))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, text):
@@ -245,7 +262,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     whole = saved(sources.join(sent_if_small(families), F.col("_id") == F.col("node"))
                   .select(F.xxhash64("component").alias("group"), F.col("node").alias("id"), text)
                   .mapInArrow(sets, "group bigint, id bigint, data binary"))
-    joined = linked(whole, set_links, similarity, 8192, group_rows, disjoint=True)
+    joined = linked(whole, set_links, similarity, group_rows, group_bytes, disjoint=True)
 
     known = alike.join(joined, "node", "left").select("set", "n_shingles", F.coalesce("component", "node").alias("_low"))
     found = rows.select("id", "n_shingles", "set").join(known, ["set", "n_shingles"], "left")
