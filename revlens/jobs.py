@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from revlens.operators import latest_versions
 from revlens.plans import (
-    adjustments, approx, catalog, customers, growth, insights, loading, maintained, publishing, quality, repair, reports,
-    trends,
+    adjustments, approx, catalog, customers, demand, growth, insights, loading, maintained, publishing, quality, repair,
+    reports, trends,
 )
 from revlens.sources import load_sales_feed, load_table, star, table_path
 from revlens.session import fresh_dir
@@ -580,6 +580,12 @@ def revenue_turning_points(spark: SparkSession, base_dir: str) -> DataFrame:
     return growth.revenue_turning_points(latest_sales(spark, base_dir))
 
 
+def product_demand_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Expected monthly units of each product in each region over the next half year."""
+    return demand.product_demand_forecast(latest_sales(spark, base_dir), load_table(spark, base_dir, "product_catalog"),
+                                          REPORT_AS_OF)
+
+
 # --- kept tables --------------------------------------------------------------------------
 
 def publish_daily_sales_table(spark: SparkSession, base_dir: str, table: str = "sales_db.daily_sales") -> DataFrame:
