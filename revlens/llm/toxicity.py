@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -169,27 +170,48 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
             found = chains(words, features)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic").cast(pa.int32()), arrays_of(found.found.astype(np.int32).ravel(), found.first * found.found.shape[1]),
-                 arrays_of(found.gaps.astype(np.int32), found.first)], ["toxic", "found", "gaps"])
-
-    rows = labelled.mapInArrow(gather, "toxic int, found array<int>, gaps array<int>").toArrow()
-    first = np.concatenate(([0], np.cumsum([len(x) for x in rows["gaps"]]))).astype(np.int64)
-    gaps = np.array([g for x in rows["gaps"].to_pylist() for g in x], dtype=np.int64)
-    found = np.array([f for x in rows["found"].to_pylist() for f in x], dtype=np.int64).reshape(-1, 1 + len(STEMS))
+                 arrays_of(found.gaps.astype(np.int32), found.first),
+                 pa.array(words.counts().astype(np.int64))], ["toxic", "found", "gaps", "words"])
+
+    rows = labelled.mapInArrow(gather, "toxic int, found array<int>, gaps array<int>, words bigint").toArrow()
+    rows = rows.combine_chunks()
+    first = np.concatenate(([0], np.cumsum(pc.list_value_length(rows["gaps"]).to_numpy()))).astype(np.int64)
+    gaps = pc.list_flatten(rows["gaps"]).to_numpy()
+    found = pc.list_flatten(rows["found"]).to_numpy().reshape(-1, 1 + len(STEMS))
     label = rows["toxic"].to_numpy()
-    return _fit(start._replace(features=features), Chains(found, gaps, gaps, first), label)
+    clean_words = int(rows["words"].to_numpy()[label == 0].sum())
+    return _fit(start._replace(features=features), Chains(found, gaps, gaps, first), label, clean_words)
+
+
+def learned_steps(before: np.ndarray, state: np.ndarray, gaps: np.ndarray, clean_words: int = 0,
+                  rounds: int = 30) -> np.ndarray:
+    """Transitions over 0 to ``FARTHEST`` words, from the states of tokens and of those ``gaps`` words before them.
+
+    ``clean_words`` more words are known to follow a clean word and to be clean.
+    The words between tokens have no known state. Expectation maximisation counts the steps from word to
+    word that are expected between each two tokens, and takes their shares as the new one-step
+    transitions. Every kind of step counts once more than seen, so that none becomes impossible.
+    """
+    seen = np.zeros((FARTHEST + 1, 2, 2))
+    np.add.at(seen, (gaps, before, state), 1)
+    one = np.array([[0.99, 0.01], [0.01, 0.99]])
+    for _ in range(rounds):
+        steps = np.stack([np.linalg.matrix_power(one, g) for g in range(FARTHEST + 1)])
+        counts = np.array([[1.0 + clean_words, 1], [1, 1]])
+        for gap in np.flatnonzero(seen.any((1, 2))).tolist():
+            # From a to i in the first steps, from i to j in one, and from j to b in the rest.
+            counts += one * np.einsum("ab,kai,kjb->ij", seen[gap] / steps[gap], steps[:gap], steps[:gap][::-1])
+        one = counts / counts.sum(1, keepdims=True)
+    return np.stack([np.linalg.matrix_power(one, g) for g in range(FARTHEST + 1)])
 
 
-def _fit(model: ToxicityModel, data: Chains, label: np.ndarray, rounds: int = 200) -> ToxicityModel:
+def _fit(model: ToxicityModel, data: Chains, label: np.ndarray, clean_words: int, rounds: int = 200) -> ToxicityModel:
     """Fit transitions to the labelled tokens, weights by gradient ascent, then the document score."""
-    token = np.repeat(label, np.diff(data.first)).astype(float)
-    near = np.zeros(len(token), dtype=bool)
-    near[1:] = data.gaps[1:] < FARTHEST
-    stay = (token[near].sum() + 1) / (near.sum() + 2) if len(token) else 0.5
-    # A toxic word is followed by another within reach this often; clean text turns toxic as rarely as features occur.
-    leave = 1 - np.clip(stay, 0.05, 0.95) ** (1 / FARTHEST)
-    enter = leave / 4
-    one = np.array([[1 - enter, enter], [leave, 1 - leave]])
-    steps = np.stack([np.linalg.matrix_power(one, g) for g in range(FARTHEST + 1)])
+    state = np.repeat(label, np.diff(data.first)).astype(int)
+    before = np.concatenate(([0], state[:-1]))[:len(state)]
+    before[data.first[:-1][np.diff(data.first) > 0]] = 0
+    toxic = state == 1
+    steps, token = learned_steps(before[toxic], state[toxic], data.gaps[toxic], clean_words), state.astype(float)
     weights, bias = np.zeros(len(model.features) + 1), 0.0
     speed = np.zeros(len(weights) + 1)
     for _ in range(rounds):
