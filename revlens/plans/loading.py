@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from revlens.functions import quarter_label
 from revlens.session import shared_dir
 from revlens.operators.dedup import latest_versions, pick_version
+from revlens.operators.parts import together
 from revlens.sources.lookups import attach_country
 from revlens.sources.ranged_table import path_exists, read_ranges, remove_replaced, replace_ranges
 from revlens.sources.schemas import PRODUCT_SALES
@@ -141,8 +143,10 @@ def rebuild_year(good: DataFrame, sales_path: str, year: int) -> DataFrame:
 
 #: Width of the ``sale_id`` ranges the merged table is partitioned by.
 DEFAULT_RANGE_WIDTH = 1_000_000
-#: Deliveries merged per commit. Sale ids do not follow delivery time, so nearly every merge
-#: rewrites most ranges; merging a backlog in long runs keeps the work close to its size.
+#: Files that a range is written in; as many tasks can work on it.
+RANGE_SLICES = 8
+#: Deliveries merged by the first commit of a backlog. Sale ids do not follow delivery time, so nearly
+#: every merge rewrites most ranges; merging in long runs keeps the work close to the backlog's size.
 BATCHES_PER_COMMIT = 500
 
 
@@ -169,29 +173,39 @@ def merge_batch(spark: SparkSession, feed: DataFrame, batch_id: int | list[int],
     readers see all of the merge or none. Returns the id of the commit.
     """
     run = [batch_id] if isinstance(batch_id, int) else list(batch_id)
-    rows = feed.where(F.col("batch_id").isin(run))
-    if len(run) == 1:
-        rows = rows.dropDuplicates(["sale_id"])
-    else:
-        # Load position of each delivery in the run; at most len(run) rows.
-        order = spark.createDataFrame([(int(b), i) for i, b in enumerate(run)],
-                                      "batch_id long, _load_pos int")
-        latest = Window.partitionBy("sale_id").orderBy(F.col("_load_pos").desc())
-        rows = (rows.join(F.broadcast(order), "batch_id")
-                .withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
-                .select(*SALES_COLUMNS))
-    incoming = rows.withColumn("sale_range",
-                               F.floor(F.col("sale_id") / range_width).cast("long"))
-    # A reliable checkpoint computes its input twice (count, then write); on
-    # the delivery's rows alone that is cheap, and the merge below then reads
-    # them back instead of re-running the feed scan.
-    incoming = incoming.checkpoint()
-    ranges = incoming.select("sale_range").distinct()
-    stored = read_ranges(spark, target_dir, ranges)
-    merged = incoming
-    if stored is not None:
-        merged = stored.join(incoming.select("sale_id"), "sale_id", "left_anti").unionByName(incoming)
-    return replace_ranges(merged, target_dir, ranges)
+    # Load position of each delivery in the run; at most len(run) rows.
+    order = spark.createDataFrame([(int(b), i) for i, b in enumerate(run)], "batch_id long, _load_pos int")
+    incoming = (feed.join(F.broadcast(order), "batch_id")
+                .select(*SALES_COLUMNS, F.floor(F.col("sale_id") / range_width).cast("long").alias("sale_range"), "_load_pos"))
+    touched = spark.createDataFrame(incoming.select("sale_range").distinct().collect(), "sale_range long")
+    stored = read_ranges(spark, target_dir, touched)
+    rows = incoming if stored is None else incoming.unionByName(stored.withColumn("_load_pos", F.lit(-1)))
+    # Rows of a range are brought together once, for the choice of versions and for the write.
+    latest = Window.partitionBy("sale_range", "_slice", "sale_id").orderBy(F.col("_load_pos").desc())
+    merged = (by_range(rows).withColumn("_n", F.row_number().over(latest)).where(F.col("_n") == 1)
+              .drop("_n", "_load_pos", "_slice"))
+    return replace_ranges(merged, target_dir, touched, placed=True)
+
+
+def by_range(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """``rows`` with those of a sale together, each ``sale_range`` in a few slices (``_slice``) that tasks share.
+
+    Rows placed ``like`` another table can be joined with it where they lie.
+    """
+    return together(rows.withColumn("_slice", F.pmod("sale_id", F.lit(RANGE_SLICES))), "sale_range", "_slice", like=like)
+
+
+def growing_runs(pending: list[int], first: int) -> Iterator[list[int]]:
+    """``pending`` in runs, the first of ``first`` deliveries, each later one twice as long as all before it.
+
+    Every run rewrites most of what is stored. As runs grow with the table, all of them together
+    write little more than its final size, however long the backlog is.
+    """
+    start = 0
+    while start < len(pending):
+        end = start + max(1, first, 2 * start)
+        yield pending[start:end]
+        start = end
 
 
 def record_batches(spark: SparkSession, target_dir: str, batch_ids: list[int]) -> None:
@@ -210,15 +224,14 @@ def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, targe
     Deliveries are recorded only after their merge has committed; on start the
     recorded ones are skipped. If a run stops between a merge and its record,
     the next run merges those deliveries again, which leaves the table as it
-    was. ``batches_per_commit`` merges that many consecutive deliveries per
-    commit (same final table, fewer jobs for a long backlog). Data that this run
+    was. The first commit merges ``batches_per_commit`` consecutive deliveries, later
+    ones more (see :func:`growing_runs`; same final table, less to rewrite). Data that this run
     wrote and replaced again is removed. Returns the number of deliveries loaded in this run.
     """
     shared_dir(spark)
     pending = pending_batches(spark, batches, target_dir)
-    step, made = max(1, int(batches_per_commit)), []
-    for start in range(0, len(pending), step):
-        run = pending[start:start + step]
+    made: list[str] = []
+    for run in growing_runs(pending, int(batches_per_commit)):
         made.append(merge_batch(spark, feed, run if len(run) > 1 else run[0], target_dir, range_width))
         record_batches(spark, target_dir, run)
         made = remove_replaced(spark, target_dir, made)

@@ -31,6 +31,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return files.exists(found)
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run made."""
+    folder, files = _path(spark, path)
+    files.delete(folder, True)
+
+
 def _versions(spark: SparkSession, target_dir: str) -> list[str]:
     """Names of the complete versions, ``<number>-<commit>``, oldest first."""
     folder, files = _path(spark, f"{target_dir}/versions")
@@ -65,16 +71,16 @@ def read_ranges(spark: SparkSession, target_dir: str, touched: DataFrame | None
 
 
 def replace_ranges(rows: DataFrame, target_dir: str, touched: DataFrame | None = None,
-                   beside: Mapping[str, DataFrame] | None = None) -> str:
+                   beside: Mapping[str, DataFrame] | None = None, placed: bool = False) -> str:
     """Publish a version in which ``rows`` stand for the ``touched`` ranges, or for the whole table.
 
-    ``beside`` has small tables by name, which :func:`read_beside` finds from then on. Returns the
-    commit's id.
+    ``beside`` has small tables by name, which :func:`read_beside` finds from then on. ``placed`` rows
+    are already together by range and are not shuffled again. Returns the commit's id.
     """
     spark = rows.sparkSession
     versions, commit = _versions(spark, target_dir), f"c{uuid.uuid4().hex}"
     folder = f"{target_dir}/data/commit={commit}"
-    rows.repartition("sale_range").write.partitionBy("sale_range").parquet(folder)
+    (rows if placed else rows.repartition("sale_range")).write.partitionBy("sale_range").parquet(folder)
     for name, table in (beside or {}).items():
         table.write.parquet(f"{target_dir}/{name}/{commit}")
     listed = (spark.read.schema(rows.schema).parquet(folder).select("sale_range").distinct()
@@ -100,6 +106,5 @@ def remove_replaced(spark: SparkSession, target_dir: str, made: Iterable[str]) -
     listed = _ranges(spark, target_dir).unionByName(_ranges(spark, target_dir, back=1))
     used = {row.commit for row in listed.select("commit").distinct().collect()}
     for commit in set(made) - used:
-        folder, files = _path(spark, f"{target_dir}/data/commit={commit}")
-        files.delete(folder, True)
+        remove_folder(spark, f"{target_dir}/data/commit={commit}")
     return [commit for commit in made if commit in used]
