@@ -7,20 +7,18 @@ and added to the new. Earlier deliveries are never read again.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import MONEY_TOTAL
 from revlens.operators.dedup import latest_versions
-from revlens.plans.loading import DEFAULT_RANGE_WIDTH, record_batches
+from revlens.plans.loading import DEFAULT_RANGE_WIDTH, growing_runs, record_batches
 from revlens.session import shared_dir
 from revlens.sources.ranged_table import path_exists, read_beside, read_ranges, remove_replaced, replace_ranges
 
 KEYS = ["region", "year", "month"]
 _STATE = ["sale_id", "ingested_at", "batch_id", *KEYS, "revenue_usd", "sale_range"]
-#: Deliveries of a backlog whose changes are added together.
+#: Deliveries of a backlog whose changes are added together at first.
 DELIVERIES_AT_ONCE = 25
 
 
@@ -64,15 +62,14 @@ def load_totals(spark: SparkSession, feed: DataFrame, target_dir: str, at_once:
     """Add every delivery of ``feed`` that ``target_dir`` does not have yet, oldest first.
 
     Only rows of the new deliveries are read. A run that stops continues with the first delivery not
-    recorded. A backlog is added ``at_once`` deliveries at a time. Returns the number added.
+    recorded. Of a backlog, ``at_once`` deliveries are added first, then longer runs. Returns the number added.
     """
     found = feed.groupBy("batch_id").agg(F.min("ingested_at").alias("at"))
     if path_exists(spark, f"{target_dir}/_loaded"):
         found = found.join(spark.read.parquet(f"{target_dir}/_loaded").select("batch_id"), "batch_id", "left_anti")
-    pending: Sequence[int] = [row.batch_id for row in found.orderBy("at", "batch_id").collect()]
+    pending: list[int] = [row.batch_id for row in found.orderBy("at", "batch_id").collect()]
     made: list[str] = []
-    for start in range(0, len(pending), at_once):
-        run = pending[start:start + at_once]
+    for run in growing_runs(pending, at_once):
         made.append(add_deliveries(spark, feed.where(F.col("batch_id").isin(run)), target_dir, range_width))
         record_batches(spark, target_dir, run)
         made = remove_replaced(spark, target_dir, made)

@@ -36,3 +36,9 @@ def test_runs_of_a_backlog_grow_with_what_is_loaded():
     runs = list(loading.growing_runs(list(range(37_500)), 500))
     assert [x for run in runs for x in run] == list(range(37_500))
     assert len(runs[0]) == 500 and len(runs) <= 6
+
+
+def test_totals_of_a_backlog_take_few_commits(spark, feed, tmp_path):
+    target = str(tmp_path / "totals")
+    assert maintained.load_totals(spark, feed, target, at_once=1) == 3
+    assert spark.read.parquet(f"{target}/_loaded").select("loaded_at").distinct().count() == 2
