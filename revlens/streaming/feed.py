@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from revlens.operators.dedup import first_versions
 from revlens.sources.ranged_table import path_exists
 from revlens.sources.schemas import PRODUCT_SALES
 
@@ -163,21 +164,22 @@ def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
 
 
 def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
-                   available_now: bool = True, state_partitions: int | None = None,
-                   deliveries_per_trigger: int = 1, rocksdb: bool = True):
-    """Start the dedup query, appending passed rows to ``work_dir/sales``.
+                   available_now: bool = True, deliveries_per_trigger: int = 1):
+    """Start the dedup query: each sale is passed on once, as first delivered, to ``work_dir/sales``.
 
-    With more than one delivery per trigger, a sale that comes twice among them is passed on in
-    either version.
-
-    The file sink records committed files in its own log, so with the
-    checkpoint a restart appends each row exactly once. Returns the query.
+    The sales passed on by earlier triggers are the ones not to pass on again. A trigger that is
+    repeated after a stop writes the same rows to the same folder. Returns the started query.
     """
-    spark = _stream_session(spark, state_partitions, rocksdb)
-    writer = (first_sales_stream(read_feed_stream(spark, landing_dir, deliveries_per_trigger))
-              .writeStream.outputMode("append").format("parquet")
-              .option("path", os.path.join(work_dir, "sales"))
-              .option("checkpointLocation", os.path.join(work_dir, "checkpoint")))
+    def pass_on(df: DataFrame, epoch: int) -> None:
+        session, sales = df.sparkSession, f"{work_dir}/sales"
+        new = first_versions(df.select(*DEDUP_COLUMNS))
+        if epoch:
+            passed = session.read.parquet(sales).where(F.col("epoch") < epoch)
+            new = new.join(passed.select("sale_id"), "sale_id", "left_anti")
+        new.write.mode("overwrite").parquet(f"{sales}/epoch={epoch}")
+
+    writer = (read_feed_stream(spark, landing_dir, deliveries_per_trigger).writeStream
+              .option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(pass_on))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

@@ -42,3 +42,10 @@ def test_totals_of_a_backlog_take_few_commits(spark, feed, tmp_path):
     target = str(tmp_path / "totals")
     assert maintained.load_totals(spark, feed, target, at_once=1) == 3
     assert spark.read.parquet(f"{target}/_loaded").select("loaded_at").distinct().count() == 2
+
+
+def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
+    landing = feed.inputFiles()[0].rpartition("/")[0]
+    run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
+    passed = read_dedup_sink(spark, str(tmp_path / "first")).select("sale_id", "batch_id").collect()
+    assert sorted(map(tuple, passed)) == [(1, 1), (2, 1), (3, 2)]
