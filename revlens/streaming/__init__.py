@@ -1,9 +1,9 @@
 """Streaming versions of the feed jobs."""
 
 from revlens.streaming.feed import (
-    first_sales_stream, latest_totals, read_dedup_sink, read_feed_stream,
-    revenue_by_region_stream, run_revenue_by_region, run_sale_dedup,
+    latest_totals, new_versions, read_dedup_sink, read_feed_stream, run_revenue_by_region, run_sale_dedup,
+    totals_after_deliveries,
 )
 
-__all__ = ["first_sales_stream", "latest_totals", "read_dedup_sink", "read_feed_stream",
-           "revenue_by_region_stream", "run_revenue_by_region", "run_sale_dedup"]
+__all__ = ["latest_totals", "new_versions", "read_dedup_sink", "read_feed_stream", "run_revenue_by_region",
+           "run_sale_dedup", "totals_after_deliveries"]

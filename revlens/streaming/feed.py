@@ -1,41 +1,25 @@
 """Structured Streaming jobs over a landing folder of delivered files.
 
-Each delivery of the sale feed lands as one Parquet file (a ``feed_batches``
-row is one delivered file). The file source picks files up in arrival order,
-and ``maxFilesPerTrigger=1`` makes every micro-batch exactly one delivery.
-State lives in the checkpoint folder, so a restarted query neither loses nor
-repeats a delivery; a RocksDB state store
-(``spark.sql.streaming.stateStore.providerClass``) keeps large key sets off
-the JVM heap.
+Deliveries of the sale feed land as Parquet files, each holding one delivery or several
+consecutive ones. The file source picks files up in arrival order. A micro-batch may hold any
+number of deliveries: results are those of taking them one by one. What a stream must remember
+is stored as tables beside its output, one folder per micro-batch. A micro-batch that is repeated
+after a stop replaces its own folder, so no delivery is lost or counted twice.
 """
 
 from __future__ import annotations
 
-import os
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from revlens.operators.dedup import first_versions
-from revlens.sources.ranged_table import path_exists
+from revlens.functions import MONEY_TOTAL
+from revlens.operators.dedup import VERSION_ORDER, first_versions
+from revlens.sources.ranged_table import path_exists, remove_folder
 from revlens.sources.schemas import PRODUCT_SALES
 
 DEDUP_COLUMNS = ["sale_id", "batch_id", "ingested_at", "sale_date", "region", "country", "sku",
                  "product_name", "units_sold", "revenue_usd"]
-
-# The stateful step below runs in Python workers. Shipping this module's code
-# with the task, rather than a reference to it, means executors need only
-# PySpark and pandas, not an installed copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-_CHANGE_SCHEMA = ("sale_id long, region string, revenue_delta decimal(18,2), "
-                  "valued_delta long, sales_delta long")
-_STATE_SCHEMA = "ingested_at timestamp, batch_id long, region string, revenue decimal(18,2)"
+_VERSION_COLUMNS = ["sale_id", *VERSION_ORDER, "region", "revenue_usd"]
 
 
 def read_feed_stream(spark: SparkSession, landing_dir: str,
@@ -46,121 +30,96 @@ def read_feed_stream(spark: SparkSession, landing_dir: str,
             .parquet(landing_dir))
 
 
-def _latest_change(key: tuple, batches: Iterator[pd.DataFrame],
-                   state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep one sale's latest version in state; emit the change it makes to totals.
+def new_versions(delivered: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """The versions that delivered rows add to each sale, in order, and the ``stored`` ones that stay.
 
-    Rows replacing the stored version emit a retraction of the old version
-    (negative amounts) and the new version; an older re-send emits nothing.
-    """
-    rows = pd.concat(list(batches), ignore_index=True)
-    best = rows.sort_values(["ingested_at", "batch_id"], ascending=False, kind="stable").iloc[0]
-    best_at = pd.Timestamp(best["ingested_at"]).to_pydatetime()
-    best_batch = int(best["batch_id"])
-    changes = []
-    if state.exists:
-        at, batch, region, revenue = state.get
-        if (pd.Timestamp(at).to_pydatetime(), batch) >= (best_at, best_batch):
-            return
-        changes.append((key[0], region, None if revenue is None else -revenue,
-                        0 if revenue is None else -1, -1))
-    revenue = _value_or_none(best["revenue_usd"])
-    region = _value_or_none(best["region"])
-    changes.append((key[0], region, revenue, 0 if revenue is None else 1, 1))
-    state.update((best_at, best_batch, region, revenue))
-    yield pd.DataFrame(changes, columns=["sale_id", "region", "revenue_delta", "valued_delta",
-                                         "sales_delta"])
-
-
-def _value_or_none(value):
-    """pandas marks missing values as None, NaN or NA; the state wants None."""
-    return None if value is None or pd.isna(value) else value
-
-
-def revenue_by_region_stream(stream: DataFrame) -> DataFrame:
-    """Revenue and sale count per region, a re-sent sale replacing its earlier version.
-
-    A stateful step keyed by ``sale_id`` turns every delivery into signed
-    changes (retract the old version, add the new one); a streaming
-    aggregation sums the changes per region.
+    ``_old`` has the region and revenue that a version replaces, ``_last`` marks the one that counts
+    from now on, ``_known`` one that was stored before. Copies and versions older than the stored one add nothing.
     """
-    changes = (stream.select("sale_id", "batch_id", "ingested_at", "region", "revenue_usd")
-               .groupBy("sale_id")
-               .applyInPandasWithState(_latest_change, _CHANGE_SCHEMA, _STATE_SCHEMA, "append",
-                                       GroupStateTimeout.NoTimeout))
-    totals = changes.groupBy("region").agg(
-        F.sum("revenue_delta").alias("_revenue"),
-        F.sum("valued_delta").alias("_valued"),
-        F.sum("sales_delta").alias("n_sales"))
-    return totals.where("n_sales > 0").select(
-        "region",
-        F.when(F.col("_valued") > 0, F.col("_revenue")).cast("decimal(38,2)").alias("revenue"),
-        F.col("n_sales").cast("bigint").alias("n_sales"))
-
-
-def first_sales_stream(stream: DataFrame) -> DataFrame:
-    """Each sale passed on once, as first delivered; later re-sends are dropped.
-
-    With one delivery per micro-batch, rows of one sale inside a batch are
-    exact copies, so keeping any of them keeps the first delivery.
+    rows = delivered.select(*_VERSION_COLUMNS, F.lit(False).alias("_known"))
+    if stored is not None:
+        rows = rows.unionByName(stored.select(*_VERSION_COLUMNS, F.lit(True).alias("_known")))
+    sale = Window.partitionBy("sale_id")
+    in_order = sale.orderBy(*VERSION_ORDER, F.col("_known").desc())
+    version = F.struct(*VERSION_ORDER)
+    rows = (rows.withColumn("_copy", version.eqNullSafe(F.lag(version).over(in_order)))
+            .withColumn("_late", F.max("_known").over(sale) & ~F.max("_known").over(in_order))
+            .where(~F.col("_copy") & ~F.col("_late")).drop("_copy", "_late"))
+    return (rows.withColumn("_old", F.lag(F.struct("region", "revenue_usd")).over(in_order))
+            .withColumn("_last", F.lead("_known").over(in_order).isNull())
+            .where(~F.col("_known") | F.col("_last")))
+
+
+def totals_after_deliveries(versions: DataFrame, before: DataFrame | None) -> DataFrame:
+    """Totals per region after each delivery that changes them, numbered by ``step``.
+
+    ``versions`` come from :func:`new_versions`; ``before`` has the totals so far, which are step 1.
     """
-    return stream.dropDuplicates(["sale_id"]).select(*DEDUP_COLUMNS)
-
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def _stream_session(spark: SparkSession, state_partitions: int | None,
-                    rocksdb: bool = True) -> SparkSession:
-    """A child session to start a query in, leaving the caller's settings alone.
-
-    A stream's state is split into ``spark.sql.shuffle.partitions`` parts,
-    fixed when its checkpoint is first written; ``state_partitions`` sets that
-    number. With ``rocksdb`` the state lives in RocksDB on local disk rather
-    than on the JVM heap, which keeps one entry per sale affordable. Use the
-    same settings when restarting from an existing checkpoint.
-    """
-    child = spark.newSession()
-    if state_partitions is not None:
-        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
-    if rocksdb:
-        child.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
-    return child
+    def change(row: str, sign: int):
+        revenue = F.col(f"{row}revenue_usd")
+        return F.struct(F.col(f"{row}region").alias("region"), (revenue * sign).cast(MONEY_TOTAL).alias("_revenue"),
+                        F.when(revenue.isNotNull(), sign).otherwise(0).cast("long").alias("_valued"),
+                        F.lit(sign).cast("long").alias("n_sales"))
+
+    sums = ["_revenue", "_valued", "n_sales"]
+    changes = versions.where(~F.col("_known")).select(*VERSION_ORDER, F.inline(F.array_compact(F.array(
+        change("", 1), F.when(F.col("_old").isNotNull(), change("_old.", -1))))))
+    changes = (changes.groupBy("region", *VERSION_ORDER).agg(*[F.sum(c).alias(c) for c in sums])
+               .withColumn("_new", F.lit(True)))
+    if before is not None:
+        changes = changes.unionByName(before.select("region", *VERSION_ORDER, *sums, F.lit(False).alias("_new")))
+    in_order = Window.partitionBy("region").orderBy("_new", *VERSION_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return changes.select("region", *VERSION_ORDER, F.row_number().over(in_order).alias("step"),
+                          F.sum("_revenue").over(so_far).cast(MONEY_TOTAL).alias("_revenue"),
+                          *[F.sum(c).over(so_far).alias(c) for c in sums[1:]])
+
+
+def _last_steps(totals: DataFrame) -> DataFrame:
+    """Each region's totals after the last delivery of a micro-batch."""
+    last = Window.partitionBy("region").orderBy(F.col("step").desc())
+    return totals.withColumn("_n", F.row_number().over(last)).where(F.col("_n") == 1).drop("_n")
 
 
 def run_revenue_by_region(spark: SparkSession, landing_dir: str, work_dir: str,
-                          available_now: bool = True, state_partitions: int | None = None,
-                          deliveries_per_trigger: int = 1, rocksdb: bool = True):
-    """Start the region-totals query; each trigger writes a full snapshot of the
-    totals to ``work_dir/totals/epoch=<n>``, so a replayed trigger rewrites the
-    same snapshot. Returns the started query.
-
-    The kept version of a sale depends only on its load time and delivery, not
-    on arrival order, so ``deliveries_per_trigger`` may exceed one to work off a
-    backlog; totals are then emitted after each group of deliveries.
-    """
-    spark = _stream_session(spark, state_partitions, rocksdb)
-    totals_dir = os.path.join(work_dir, "totals")
+                          available_now: bool = True, deliveries_per_trigger: int = 1):
+    """Start the region-totals query: revenue and sale count per region, a re-sent sale
+    replacing its earlier version. Returns the started query.
 
-    def write_snapshot(df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(os.path.join(totals_dir, f"epoch={epoch}"))
+    Each trigger takes ``deliveries_per_trigger`` files and writes the totals after each of
+    their deliveries to ``work_dir/totals/epoch=<n>``. ``work_dir/versions`` keeps the version of
+    each sale that counts; every trigger writes it anew, so work off a long backlog in few triggers.
+    """
+    made: set[int] = set()
+
+    def folder(name: str, epoch: int) -> str:
+        return f"{work_dir}/{name}/epoch={epoch}"
+
+    def add(df: DataFrame, epoch: int) -> None:
+        session = df.sparkSession
+        stored = session.read.parquet(folder("versions", epoch - 1)).where("_last") if epoch else None
+        before = _last_steps(session.read.parquet(folder("totals", epoch - 1))) if epoch else None
+        new_versions(df, stored).write.mode("overwrite").parquet(folder("versions", epoch))
+        made.add(epoch)
+        versions = session.read.parquet(folder("versions", epoch))
+        totals_after_deliveries(versions, before).coalesce(1).write.mode("overwrite").parquet(folder("totals", epoch))
+        if epoch - 2 in made:
+            remove_folder(session, folder("versions", epoch - 2))
 
-    writer = (revenue_by_region_stream(read_feed_stream(spark, landing_dir,
-                                                        deliveries_per_trigger))
-              .writeStream.outputMode("complete")
-              .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-              .foreachBatch(write_snapshot))
+    writer = (read_feed_stream(spark, landing_dir, deliveries_per_trigger).writeStream
+              .option("checkpointLocation", f"{work_dir}/checkpoint").foreachBatch(add))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
 
 def latest_totals(spark: SparkSession, work_dir: str) -> DataFrame:
-    """The most recent totals snapshot written by :func:`run_revenue_by_region`; empty before the first."""
-    if not path_exists(spark, os.path.join(work_dir, "totals")):
+    """The totals after the last delivery that :func:`run_revenue_by_region` took; empty before the first."""
+    if not path_exists(spark, f"{work_dir}/totals"):
         return spark.createDataFrame([], "region string, revenue decimal(38,2), n_sales long")
-    snapshots = spark.read.parquet(os.path.join(work_dir, "totals"))
-    last = snapshots.agg(F.max("epoch")).first()[0]
-    return snapshots.where(F.col("epoch") == last).drop("epoch")
+    totals = spark.read.parquet(f"{work_dir}/totals")
+    last = totals.agg(F.max("epoch")).first()[0]
+    return _last_steps(totals.where(F.col("epoch") == last)).where("n_sales > 0").select(
+        "region", F.when(F.col("_valued") > 0, F.col("_revenue")).cast("decimal(38,2)").alias("revenue"), "n_sales")
 
 
 def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -186,6 +145,6 @@ def run_sale_dedup(spark: SparkSession, landing_dir: str, work_dir: str,
 
 def read_dedup_sink(spark: SparkSession, work_dir: str) -> DataFrame:
     """Sales passed on by :func:`run_sale_dedup` so far."""
-    if not path_exists(spark, os.path.join(work_dir, "sales")):
+    if not path_exists(spark, f"{work_dir}/sales"):
         return spark.createDataFrame([], PRODUCT_SALES).select(*DEDUP_COLUMNS)
-    return spark.read.parquet(os.path.join(work_dir, "sales")).select(*DEDUP_COLUMNS)
+    return spark.read.parquet(f"{work_dir}/sales").select(*DEDUP_COLUMNS)

@@ -49,3 +49,7 @@ def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
     run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
     passed = read_dedup_sink(spark, str(tmp_path / "first")).select("sale_id", "batch_id").collect()
     assert sorted(map(tuple, passed)) == [(1, 1), (2, 1), (3, 2)]
+
+    run_revenue_by_region(spark, landing, str(tmp_path / "totals"), deliveries_per_trigger=9).awaitTermination()
+    totals = spark.read.parquet(str(tmp_path / "totals" / "totals")).select("region", "batch_id", "_revenue", "n_sales").collect()
+    assert sorted(map(tuple, totals)) == [("N", 1, 2, 2), ("N", 2, 5, 3), ("N", 3, 5, 2), ("S", 3, 3, 1)]
