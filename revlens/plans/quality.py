@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import name_key, quarter_label
 from revlens.operators.dedup import first_versions
+from revlens.operators.parts import in_parts
 from revlens.sources.lookups import attach_country, country_spellings
 
 
@@ -69,10 +70,11 @@ def null_profile(feed: DataFrame) -> DataFrame:
 def duplicate_delivery_report(feed: DataFrame) -> DataFrame:
     """Sales delivered in more than one row, and whether their revenue changed.
 
-    Two aggregation steps: per (sale_id, batch_id) first, so exact copies and a
-    hot sale are combined map-side before the shuffle; then per sale.
+    Two aggregation steps: per (sale_id, batch_id) first, so exact copies are
+    combined; then per sale. A large feed is shuffled once for both, into parts of bounded size.
     """
-    per_batch = feed.groupBy("sale_id", "batch_id").agg(
+    rows = in_parts(feed.select("sale_id", "batch_id", "revenue_usd"), "sale_id")
+    per_batch = rows.groupBy("sale_id", "batch_id").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.min("revenue_usd").alias("_min"), F.max("revenue_usd").alias("_max"),
         F.max(F.col("revenue_usd").isNull().cast("int")).alias("_has_null"),
