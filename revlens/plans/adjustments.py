@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from revlens.functions import total
 from revlens.operators.aggregate import revenue_by
 from revlens.operators.dedup import latest_versions, pick_version
+from revlens.operators.parts import in_parts
 
 
 def winning_adjustments(adjustments: DataFrame) -> DataFrame:
@@ -89,7 +90,7 @@ def sale_version_history(feed: DataFrame, adjustments: DataFrame) -> DataFrame:
         "sale_id", F.col("adjusted_at").alias("valid_from"), F.lit(None).cast(delivered.schema["_sale"].dataType).alias("_sale"),
         F.struct("adjustment_id", "kind", "new_revenue_usd").alias("_correction"))
     # What happens to a sale at one moment makes one state; copies of a row change nothing.
-    moments = delivered.unionByName(corrected).groupBy("sale_id", "valid_from").agg(
+    moments = in_parts(delivered.unionByName(corrected), "sale_id").groupBy("sale_id", "valid_from").agg(
         F.max_by("_sale", "_sale.batch_id").alias("_sale"), F.max_by("_correction", "_correction.adjustment_id").alias("_correction"))
     in_time = Window.partitionBy("sale_id").orderBy("valid_from")
     states = (moments.withColumn("valid_to", F.lead("valid_from").over(in_time))

@@ -44,6 +44,16 @@ def test_totals_of_a_backlog_take_few_commits(spark, feed, tmp_path):
     assert spark.read.parquet(f"{target}/_loaded").select("loaded_at").distinct().count() == 2
 
 
+def test_large_feeds_are_cut_into_parts_by_size(spark, feed, monkeypatch):
+    corrections = spark.createDataFrame([], TABLES["sale_adjustments"])
+    reports = [latest_versions, quality.duplicate_delivery_report, lambda f: adjustments.sale_version_history(f, corrections)]
+    expected = [sorted(map(str, report(feed).collect())) for report in reports]
+    monkeypatch.setattr(parts, "PART_BYTES", parts.stored_bytes(feed) // 20)
+    for report, rows in zip(reports, expected, strict=True):
+        assert report(feed).rdd.getNumPartitions() >= 20
+        assert sorted(map(str, report(feed).collect())) == rows
+
+
 def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
     landing = feed.inputFiles()[0].rpartition("/")[0]
     run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
