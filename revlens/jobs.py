@@ -397,7 +397,7 @@ def apply_sale_adjustments(spark: SparkSession, base_dir: str) -> DataFrame:
     table's sale id, delivered and corrected revenue, and correction id.
     """
     target = fresh_dir(spark, "corrected-sales")
-    loading.write_keyed_table(latest_sales(spark, base_dir), target)
+    loading.write_keyed_table(load_sales_feed(spark, base_dir), target)
     loading.upsert_adjustments(spark, load_table(spark, base_dir, "sale_adjustments"), target)
     return loading.read_keyed(spark, target).select(
         "sale_id", "original_revenue_usd", "revenue_usd", "adjustment_id")

@@ -240,14 +240,15 @@ def load_batches(spark: SparkSession, feed: DataFrame, batches: DataFrame, targe
 
 def write_keyed_table(rows: DataFrame, target_dir: str,
                       range_width: int = DEFAULT_RANGE_WIDTH) -> None:
-    """Write one row per ``sale_id`` as a table partitioned by ``sale_id`` range,
+    """Write the latest version of each sale in ``rows`` as a table partitioned by ``sale_id`` range,
     ready for :func:`upsert_adjustments`: ``original_revenue_usd`` records the
     delivered revenue, ``adjustment_id`` and ``adjusted_at`` the correction applied (none yet)."""
+    ranged = by_range(rows.withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")))
     replace_ranges(
-        rows.withColumn("original_revenue_usd", F.col("revenue_usd"))
+        pick_version(ranged, ["sale_range", "_slice", "sale_id"], placed=True).drop("_slice")
+        .withColumn("original_revenue_usd", F.col("revenue_usd"))
         .withColumn("adjustment_id", F.lit(None).cast("bigint"))
-        .withColumn("adjusted_at", F.lit(None).cast("timestamp"))
-        .withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")), target_dir)
+        .withColumn("adjusted_at", F.lit(None).cast("timestamp")), target_dir, placed=True)
 
 
 def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir: str,
@@ -265,14 +266,15 @@ def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir:
     """
     shared_dir(spark)
     winners = (pick_version(adjustments, "sale_id", ("adjusted_at", "adjustment_id"))
-               .select(F.col("sale_id").alias("_sale"), F.col("adjustment_id").alias("_id"),
+               .select("sale_id", F.col("adjustment_id").alias("_id"),
                        F.col("adjusted_at").alias("_at"), "kind", "new_revenue_usd",
                        F.floor(F.col("sale_id") / range_width).cast("long").alias("sale_range"))).checkpoint()
     ranges = winners.select("sale_range").distinct()
     stored = read_ranges(spark, target_dir, ranges)
     if stored is None:
         return 0
-    joined = stored.join(winners.drop("sale_range"), F.col("sale_id") == F.col("_sale"), "left")
+    # Both sides lie by range before the join, and so do its rows for the write.
+    joined = by_range(stored).join(by_range(winners, like=stored), ["sale_range", "_slice", "sale_id"], "left")
     newer = F.col("adjusted_at").isNull() | (
         F.struct("_at", "_id") > F.struct("adjusted_at", "adjustment_id"))
     corrected = F.col("_id").isNotNull() & newer
@@ -281,8 +283,8 @@ def upsert_adjustments(spark: SparkSession, adjustments: DataFrame, target_dir:
                .withColumns({name: F.when(F.col("_corrected"), F.col(value)).otherwise(F.col(name))
                              for name, value in (("revenue_usd", "new_revenue_usd"), ("adjustment_id", "_id"),
                                                  ("adjusted_at", "_at"))})
-               .drop("_sale", "_id", "_at", "kind", "new_revenue_usd", "_corrected"))
-    replace_ranges(updated, target_dir, ranges)
+               .drop("_slice", "_id", "_at", "kind", "new_revenue_usd", "_corrected"))
+    replace_ranges(updated, target_dir, ranges, placed=True)
     return ranges.count()
 
 

@@ -54,6 +54,12 @@ def test_large_feeds_are_cut_into_parts_by_size(spark, feed, monkeypatch):
         assert sorted(map(str, report(feed).collect())) == rows
 
 
+def test_keyed_table_picks_versions_as_it_is_written(spark, feed, tmp_path):
+    loading.write_keyed_table(feed, str(tmp_path / "keyed"))
+    found = loading.read_keyed(spark, str(tmp_path / "keyed")).select("sale_id", "revenue_usd").collect()
+    assert sorted(map(tuple, found)) == [(1, 3), (2, 3), (3, 2)]
+
+
 def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
     landing = feed.inputFiles()[0].rpartition("/")[0]
     run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
