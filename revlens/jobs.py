@@ -474,7 +474,8 @@ def ingest_sales_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rebuild_year_partition(spark: SparkSession, base_dir: str, year: int = 2024) -> DataFrame:
     """Rebuild the 2024 partition of a freshly written curated table and return its rows."""
-    good, _ = _curated(spark, base_dir)
+    good, _ = loading.curate(loading.feed_of_year(load_sales_feed(spark, base_dir), year),
+                             load_table(spark, base_dir, "product_catalog"), load_table(spark, base_dir, "country_map"))
     paths = loading.write_curated(_curated_rows(spark, base_dir), fresh_dir(spark, "curated"))
     loading.rebuild_year(good, paths["sales"], year)
     table = loading.read_curated(spark, paths["sales"])

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import quarter_label
 from revlens.session import shared_dir
-from revlens.operators.dedup import latest_versions, pick_version
+from revlens.operators.dedup import VERSION_ORDER, latest_versions, pick_version
 from revlens.operators.parts import together
 from revlens.sources.lookups import attach_country
 from revlens.sources.ranged_table import path_exists, read_ranges, remove_replaced, replace_ranges
@@ -128,6 +128,17 @@ def read_curated(spark: SparkSession, sales_path: str) -> DataFrame:
     return spark.read.schema(PRODUCT_SALES).parquet(sales_path).select(*SALES_COLUMNS)
 
 
+def feed_of_year(feed: DataFrame, year: int) -> DataFrame:
+    """``feed`` for work on the sales of one year.
+
+    Rows dated otherwise keep only what tells that they are a sale's latest version, so a
+    sale that has left the year stays out and the rest of its row is not moved about.
+    """
+    dated = F.year("sale_date") == year
+    return feed.select(*[F.col(c) if c in ("sale_id", *VERSION_ORDER) else F.when(dated, F.col(c)).alias(c)
+                         for c in SALES_COLUMNS])
+
+
 def rebuild_year(good: DataFrame, sales_path: str, year: int) -> DataFrame:
     """Replace the ``year`` partition of the curated table with freshly curated rows.
 

@@ -60,6 +60,11 @@ def test_keyed_table_picks_versions_as_it_is_written(spark, feed, tmp_path):
     assert sorted(map(tuple, found)) == [(1, 3), (2, 3), (3, 2)]
 
 
+def test_feed_of_a_year_leaves_out_sales_that_left_it(feed):
+    latest = latest_versions(loading.feed_of_year(feed, 2024)).collect()
+    assert {r.sale_id: r.store_code for r in latest} == {1: None, 2: "S-DE-1", 3: "S-DE-1"}
+
+
 def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
     landing = feed.inputFiles()[0].rpartition("/")[0]
     run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
