@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.functions import country_key, money, quarter_label
@@ -14,12 +14,16 @@ SALES_COLUMNS = [f.name for f in PRODUCT_SALES.fields]
 REPAIRED = ("category", "category_id", "country", "product_name", "quarter", "region", "revenue_usd", "sku", "year")
 
 
-def _store_countries(sales: DataFrame, country_map: DataFrame) -> DataFrame:
-    """Country and region of each store whose code has a country's two letters between its dashes."""
-    countries = country_map.select(F.col("iso2").alias("_part"), F.struct("country_name", "region").alias("_found"))
-    parts = sales.select("store_code").distinct().select(
-        F.col("store_code").alias("_store"), F.posexplode(F.split("store_code", "-")).alias("_at", "_part"))
-    return parts.join(countries, "_part").groupBy("_store").agg(F.min_by("_found", "_at").alias("_store_country"))
+def _with_store_country(sales: DataFrame, country_map: DataFrame, needed: Column) -> DataFrame:
+    """``sales`` with ``_store_country``: country and region of the first part between the dashes of the
+    store's code that is a country's two letters, where ``needed``. The country map goes to every task as one row."""
+    countries = (country_map.where(F.col("iso2").isNotNull()).groupBy("iso2")
+                 .agg(F.min(F.struct("country_name", "region")).alias("_found"))
+                 .agg(F.map_from_entries(F.collect_list(F.struct("iso2", "_found"))).alias("_countries")))
+    parts = F.filter(F.split("store_code", "-"), lambda part: F.map_contains_key("_countries", part))
+    found = F.try_element_at("_countries", F.get(parts, F.lit(0)))
+    return (sales.crossJoin(F.broadcast(countries))
+            .withColumn("_store_country", F.when(needed, found)).drop("_countries"))
 
 
 def repair_sales(sales: DataFrame, catalog: DataFrame, country_map: DataFrame) -> DataFrame:
@@ -35,11 +39,10 @@ def repair_sales(sales: DataFrame, catalog: DataFrame, country_map: DataFrame) -
     fields = ["sku", "product_name", "category", "category_id"]
     # Should two skus differ in case only, the first one stands for both.
     products = (catalog.groupBy(country_key("sku").alias("_sku_key")).agg(F.min(F.struct(*fields)).alias("_product")))
-    stores = _store_countries(sales, country_map)
     rows = (attach_country(sales, country_map, name_as="_name", region_as="_region")
-            .withColumn("_key", country_key("sku")).join(products, F.col("_key") == F.col("_sku_key"), "left")
-            .join(stores, F.col("store_code") == F.col("_store"), "left"))
+            .withColumn("_key", country_key("sku")).join(products, F.col("_key") == F.col("_sku_key"), "left"))
     spelt = F.col("_name").isNotNull()
+    rows = _with_store_country(rows, country_map, needed=~spelt)
     revenue, gross = F.abs("revenue_usd"), F.abs(F.col("units_sold") * F.col("unit_price_usd"))
     in_cents = (revenue > gross) & (revenue <= gross * 100)
     repaired = {

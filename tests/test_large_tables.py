@@ -65,6 +65,14 @@ def test_feed_of_a_year_leaves_out_sales_that_left_it(feed):
     assert {r.sale_id: r.store_code for r in latest} == {1: None, 2: "S-DE-1", 3: "S-DE-1"}
 
 
+def test_repair_finds_store_countries_without_a_shuffle(spark, feed):
+    countries = spark.createDataFrame([("DE", "Germany", "Europe", [])], "iso2 string, country_name string, region string, aliases array<string>")
+    catalog = spark.createDataFrame([], TABLES["product_catalog"])
+    repaired = repair.repair_sales(feed, catalog, countries)
+    assert "hashpartitioning(store_code" not in repaired._jdf.queryExecution().executedPlan().toString()
+    assert {(r.country, r.region) for r in repaired.collect()} == {("Germany", "Europe")}
+
+
 def test_streams_take_many_deliveries_at_once(spark, feed, tmp_path):
     landing = feed.inputFiles()[0].rpartition("/")[0]
     run_sale_dedup(spark, landing, str(tmp_path / "first"), deliveries_per_trigger=9).awaitTermination()
