@@ -255,8 +255,11 @@ def write_keyed_table(rows: DataFrame, target_dir: str,
     ready for :func:`upsert_adjustments`: ``original_revenue_usd`` records the
     delivered revenue, ``adjustment_id`` and ``adjusted_at`` the correction applied (none yet)."""
     ranged = by_range(rows.withColumn("sale_range", F.floor(F.col("sale_id") / range_width).cast("long")))
+    # Rows that do not tell their delivery are one per sale already.
+    if set(VERSION_ORDER) <= set(rows.columns):
+        ranged = pick_version(ranged, ["sale_range", "_slice", "sale_id"], placed=True)
     replace_ranges(
-        pick_version(ranged, ["sale_range", "_slice", "sale_id"], placed=True).drop("_slice")
+        ranged.drop("_slice")
         .withColumn("original_revenue_usd", F.col("revenue_usd"))
         .withColumn("adjustment_id", F.lit(None).cast("bigint"))
         .withColumn("adjusted_at", F.lit(None).cast("timestamp")), target_dir, placed=True)
