@@ -50,3 +50,18 @@ def test_a_notice_repeated_inside_articles_is_template(spark):
     pages = [f"<body><article><h1>Title {i}</h1><div class=box>Read our rules first</div><p>Story {i}</p><p>Thanks</p></article></body>"
              for i in range(5)]
     assert main_texts(spark, pages)[2].split("\n")[:2] == ["Title 2", "Story 2"]
+
+
+@pytest.mark.parametrize("menu", [
+    "<ul>" + "".join(f"<li>Entry {k}</li>" for k in range(300)) + "</ul>",
+    "".join(f"<div class=part{k}>Entry {k}</div>" for k in range(150)),
+], ids=["texts in one place", "places"])
+def test_template_of_any_number_of_parts(spark, menu):
+    pages = [f"<body>{menu}<div class=story><h1>Title {i}</h1><p>Story {i}</p></div></body>" for i in range(6)]
+    assert main_texts(spark, pages) == [f"Title {i}\nStory {i}" for i in range(6)]
+
+
+def test_template_in_parts_that_few_pages_have(spark):
+    pages = [f"<body><div class=topic{i // 3}>About topic {i // 3}</div><div class=story><h1>Title {i}</h1><p>Story {i}</p></div></body>"
+             for i in range(300)]
+    assert main_texts(spark, pages) == [f"Title {i}\nStory {i}" for i in range(300)]
