@@ -11,13 +11,19 @@ import numpy as np
 
 STATE = 32
 CLASS_WORDS = 64
-WINDOW = 16
+WINDOW, LONGEST_WINDOW = 16, 256
+#: Exponents up to this size, and sums of their powers, stay within single precision.
+LARGEST_EXPONENT = 80
 #: Texts trained side by side, tokens between two changes of the weights, and the rate of change.
 BATCH, CHANGE, RATE = 128, 1024, 0.01
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    """In place."""
+    np.negative(x, out=x)
+    np.exp(x, out=x)
+    x += 1
+    return np.reciprocal(x, out=x)
 
 
 class Network:
@@ -54,17 +60,27 @@ class Network:
 
     def step(self, tokens: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
         """Next state and the gates that led to it."""
-        given, held = self.enter[tokens] + self.gate, state @ self.carry
-        keep_reset = _sigmoid(given[:, :2 * STATE] + held[:, :2 * STATE])
-        keep, reset = keep_reset[:, :STATE], keep_reset[:, STATE:]
-        new = np.tanh(given[:, 2 * STATE:] + reset * held[:, 2 * STATE:])
-        return new + keep * (state - new), keep, reset, new, held[:, 2 * STATE:]
+        return self._step(self.enter.take(tokens, axis=0) + self.gate, state)
+
+    def _step(self, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
+        held = state @ self.carry
+        given[:, :2 * STATE] += held[:, :2 * STATE]
+        keep_reset = _sigmoid(given[:, :2 * STATE])
+        keep, reset, inner = keep_reset[:, :STATE], keep_reset[:, STATE:], held[:, 2 * STATE:]
+        new = reset * inner
+        new += given[:, 2 * STATE:]
+        np.tanh(new, out=new)
+        after = state - new
+        after *= keep
+        after += new
+        return after, keep, reset, new, inner
 
     def _softmax(self, logits: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Log-probability of the targets, and all probabilities."""
-        logits -= logits.max(1, keepdims=True)
+        if logits.size and max(logits.max(), -logits.min()) > LARGEST_EXPONENT:
+            logits -= logits.max(1, keepdims=True)
         np.exp(logits, out=logits)
-        logits /= logits.sum(1, keepdims=True)
+        logits *= 1 / (logits @ np.ones((logits.shape[1], 1), np.float32))
         return np.log(logits[np.arange(len(target)), target] + 1e-30), logits
 
     def outputs(self, states: np.ndarray, tokens: np.ndarray, grad: Network | None = None):
@@ -78,22 +94,28 @@ class Network:
             grad.to_class += states.T @ share
             grad.class_bias += share.sum(0)
             slope = share @ self.to_class.T
+        # Rows of one class lie together, so that only the products go class by class.
         order = np.argsort(group, kind="stable")
         edges = np.searchsorted(group[order], np.arange(self.classes + 1))
-        for k in range(self.classes):
-            rows = order[edges[k]:edges[k + 1]]
-            if not len(rows):
-                continue
-            own = slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS)
-            inner = tokens[rows] - k * CLASS_WORDS
-            more, share = self._softmax(states[rows] @ self.to_word[own].T + self.word_bias[own], inner)
-            logs[rows] += more
-            if grad is not None:
-                share *= -1
-                share[np.arange(len(rows)), inner] += 1
-                grad.to_word[own] += share.T @ states[rows]
-                grad.word_bias[own] += share.sum(0)
-                slope[rows] += share @ self.to_word[own]
+        order = order[:edges[-1]]
+        own = [(slice(edges[k], edges[k + 1]), slice(k * CLASS_WORDS, (k + 1) * CLASS_WORDS))
+               for k in np.flatnonzero(np.diff(edges)).tolist()]
+        near, inner = states[order], tokens[order] % CLASS_WORDS
+        logits = np.empty((len(order), CLASS_WORDS), np.float32)
+        for rows, words in own:
+            np.matmul(near[rows], self.to_word[words].T, out=logits[rows])
+            logits[rows] += self.word_bias[words]
+        more, share = self._softmax(logits, inner)
+        logs[order] += more
+        if grad is not None:
+            share *= -1
+            share[np.arange(len(order)), inner] += 1
+            back = np.empty_like(near)
+            for rows, words in own:
+                grad.to_word[words] += share[rows].T @ near[rows]
+                grad.word_bias[words] += share[rows].sum(0)
+                np.matmul(share[rows], self.to_word[words], out=back[rows])
+            slope[order] += back
         return logs, slope
 
     def slopes(self, before: np.ndarray, tokens: np.ndarray, state: np.ndarray, grad: Network) -> np.ndarray:
@@ -102,9 +124,10 @@ class Network:
         ``before`` and ``tokens`` have a column per step: the token read and the one to predict,
         -1 behind the end of a text. Slopes stop at the start of the window.
         """
-        kept = []
+        kept, given = [], self.enter.take(np.maximum(before.T, 0), axis=0)
+        given += self.gate
         for t in range(tokens.shape[1]):
-            after, *gates = self.step(np.maximum(before[:, t], 0), state)
+            after, *gates = self._step(given[t], state)
             kept.append((state, after, *gates))
             state = after
         after = np.stack([k[1] for k in kept], 1).reshape(-1, STATE)
@@ -112,18 +135,22 @@ class Network:
         slope = np.zeros_like(after)
         slope[real] = self.outputs(after[real], tokens.ravel()[real], grad)[1]
         slope = slope.reshape(len(tokens), -1, STATE)
-        back = np.zeros_like(state)
-        entered = np.empty((tokens.shape[1], len(state), 3 * STATE), np.float32)
-        for t in range(tokens.shape[1] - 1, -1, -1):
-            held, _, keep, reset, new, inner = kept[t]
+        held, _, keep, reset, new, inner = (np.stack(x) for x in zip(*kept, strict=True))
+        # What each gate passes back of the slope at its step.
+        other = 1 - keep
+        by_keep, by_new, by_reset = (held - new) * keep * other, other * (1 - new * new), inner * reset * (1 - reset)
+        back, carry = np.zeros_like(state), np.ascontiguousarray(self.carry.T)
+        entered, to_new = np.empty((*held.shape[:2], 3 * STATE), np.float32), np.empty_like(held)
+        for t in range(len(held) - 1, -1, -1):
             back += slope[:, t]
-            to_new = back * (1 - keep) * (1 - new**2)
-            gates = np.concatenate((back * (held - new) * keep * (1 - keep), to_new * inner * reset * (1 - reset),
-                                    to_new), 1)
-            entered[t] = gates
-            gates[:, 2 * STATE:] *= reset
-            grad.carry += held.T @ gates
-            back = back * keep + gates @ self.carry.T
+            gates, own = entered[t], np.multiply(back, by_new[t], out=to_new[t])
+            np.multiply(back, by_keep[t], out=gates[:, :STATE])
+            np.multiply(own, by_reset[t], out=gates[:, STATE:2 * STATE])
+            np.multiply(own, reset[t], out=gates[:, 2 * STATE:])
+            back *= keep[t]
+            back += gates @ carry
+        grad.carry += held.reshape(-1, STATE).T @ entered.reshape(-1, 3 * STATE)
+        entered[:, :, 2 * STATE:] = to_new
         # Slopes of the tokens read, added up per token before they are stored.
         entered, read = entered.reshape(-1, 3 * STATE), np.maximum(before.T.ravel(), 0)
         order = np.argsort(read, kind="stable")
@@ -147,13 +174,15 @@ class Network:
         begin, stop = begins[:taken].copy(), stops[:taken].copy()
         state = np.zeros((len(begin), STATE), np.float32)
         while len(begin):
-            at = begin[:, None] + np.arange(-1, WINDOW)
+            # The few longest texts, left alone at the end, advance in longer windows of as many tokens.
+            window = min(WINDOW * max(1, min(batch, BATCH) // len(begin)), LONGEST_WINDOW)
+            at = begin[:, None] + np.arange(-1, window)
             some = tokens[np.clip(at, 0, len(tokens) - 1)]  # before a text stands the end of another
             some[at < 0] = self.words + 1
             some[at >= stop[:, None]] = -1
             state = self.slopes(some[:, :-1], some[:, 1:], state, grad)
-            seen += int(np.minimum(stop - begin, WINDOW).sum())
-            begin += WINDOW
+            seen += int(np.minimum(stop - begin, window).sum())
+            begin += window
             done = np.flatnonzero(begin >= stop)
             new = np.arange(taken, min(taken + len(done), len(order)))
             fresh, over = done[:len(new)], done[len(new):]
@@ -180,25 +209,26 @@ class Network:
             slope[:] = 0
             seen = 0
 
-    def score(self, tokens: np.ndarray, first: np.ndarray, window: int = 64) -> np.ndarray:
+    def score(self, tokens: np.ndarray, first: np.ndarray, together: int = 8192) -> np.ndarray:
         """Log-probability of each token of whole texts; text i has those from ``first[i]``, and ends with its end token.
 
-        Texts advance together in windows, and the state of each is carried from one to the next.
+        Texts advance together, each with its own state. Outputs follow whenever ``together`` states have gathered.
         """
         counts = np.diff(first)
         order = np.argsort(-counts, kind="stable")
         begins, counts = first[:-1][order], counts[order]
         out = np.zeros(len(tokens), np.float32)
         read, state = np.full(len(begins), self.words + 1), np.zeros((len(begins), STATE), np.float32)
-        states, rows = [], []
+        states, rows, waiting = [], [], 0
         for t in range(int(counts[0]) if len(counts) else 0):
             active = int(np.searchsorted(-counts, -t, "left"))
             state = self.step(read[:active], state[:active])[0]
             states.append(state)
             rows.append(begins[:active] + t)
             read = tokens[rows[-1]]
-            if len(rows) == window or t + 1 == counts[0]:
+            waiting += active
+            if waiting >= together or t + 1 == counts[0]:
                 at = np.concatenate(rows)
                 out[at] = self.outputs(np.concatenate(states), tokens[at])[0]
-                states, rows = [], []
+                states, rows, waiting = [], [], 0
         return out

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from revlens.llm import language_id, page_text, personal_data
+from revlens.llm import gru, language_id, page_text, personal_data
 
 
 def test_only_letters_make_a_language(spark):
@@ -65,3 +66,12 @@ def test_template_in_parts_that_few_pages_have(spark):
     pages = [f"<body><div class=topic{i // 3}>About topic {i // 3}</div><div class=story><h1>Title {i}</h1><p>Story {i}</p></div></body>"
              for i in range(300)]
     assert main_texts(spark, pages) == [f"Title {i}\nStory {i}" for i in range(300)]
+
+
+def test_a_text_trained_on_alone_takes_few_windows(monkeypatch):
+    windows, slopes = [], gru.Network.slopes
+    monkeypatch.setattr(gru.Network, "slopes", lambda self, before, *rest: windows.append(before.size) or slopes(self, before, *rest))
+    tokens = np.arange(20_000) % 60
+    tokens[-1] = 65
+    gru.Network(np.full(66, 300)).train(tokens, np.array([0, len(tokens)]))
+    assert len(windows) < 100 and sum(windows) >= len(tokens)
